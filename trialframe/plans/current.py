@@ -9,10 +9,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialframe.operators import approx as A
 from trialframe.operators import gold as G
+from trialframe.operators import names as NM
+from trialframe.operators import network as NW
+from trialframe.operators import quality as Q
+from trialframe.operators import risk as RK
 from trialframe.operators import silver as S
 from trialframe.operators import snapshots as H
-from trialframe.session import prepare
+from trialframe.session import prepare, work_dir
 from trialframe.sources.tables import raw_studies
 
 AS_OF_DATE = dt.date(2026, 12, 1)
@@ -127,3 +132,34 @@ def filter_condition(spark: SparkSession, folder: str, term: str = "lymphoma") -
 def studies_as_of(spark: SparkSession, folder: str, as_of_run: str = "20250102T040000Z") -> DataFrame:
     prepare(spark)
     return H.studies_as_of(raw_studies(spark, folder), as_of_run)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.quality_report(_docs(spark, folder))
+
+
+def approx_country_reach(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return A.approx_country_reach(raw_studies(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_duration_quantiles(_docs(spark, folder))
+
+
+def approx_top_sponsors(spark: SparkSession, folder: str) -> DataFrame:
+    return A.approx_top_sponsors(_docs(spark, folder))
+
+
+def sponsor_collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    return NW.sponsor_collaboration_components(_docs(spark, folder))
+
+
+def sponsor_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return NM.sponsor_name_clusters(_docs(spark, folder))
+
+
+def termination_risk_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Fit, save and apply the termination-risk model; scores every current study."""
+    docs = _docs(spark, folder)
+    return RK.termination_risk(docs, model_path or f"{work_dir(spark, 'risk')}/model")

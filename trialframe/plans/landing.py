@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.operators import changes as C
 from trialframe.operators import landing as L
 from trialframe.operators import profiling as N
 from trialframe.operators import projections as R
@@ -171,3 +172,23 @@ def study_history(spark: SparkSession, folder: str, run_id: str = HISTORY_RUN) -
     """Every stored snapshot of the studies that run ``run_id`` is about to load."""
     ids = run_ids_to_load(_pages(spark, folder), run_id)
     return H.study_history(raw_studies(spark, folder), ids)
+
+
+def changed_studies(spark: SparkSession, folder: str, run_id: str = CHANGED_RUN) -> DataFrame:
+    """New, updated or unchanged: run ``run_id``'s studies against the stored current rows."""
+    return C.changed_studies(_pages(spark, folder), raw_studies(spark, folder), run_id)
+
+
+def upsert_current_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge what a load of the landed pages would insert into the current table; written, then read back."""
+    merged = C.upsert_current_studies(_pages(spark, folder), raw_studies(spark, folder))
+    path = work_dir(spark, "current")
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Full build from ``folder`` into a fresh output root; one row per written table."""
+    from trialframe.plans.build import build_layers as build
+
+    return build(spark, folder, folder, work_dir(spark, "build"))
