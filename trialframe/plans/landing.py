@@ -192,3 +192,11 @@ def build_layers(spark: SparkSession, folder: str) -> DataFrame:
     from trialframe.plans.build import build_layers as build
 
     return build(spark, folder, folder, work_dir(spark, "build"))
+
+
+def land_pages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write each distinct landed page's body to one file per page; report what was written."""
+    from trialframe.sources.page_files import land_pages as land
+
+    written = land(_pages(spark, folder), root or work_dir(spark, "pages"))
+    return written.select("page_id", "run_id", "chars")

@@ -48,3 +48,26 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one job's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable on executors (``addPyFile`` of a zip of it).
+
+    Needed where executors import our classes by name, as the Python Data
+    Source reader does. Each package is shipped once per context.
+    """
+    import os
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(package.__file__))
+    parent, name = os.path.split(package_dir)
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    staging = tempfile.mkdtemp(prefix="trialframe-code-")
+    archive = shutil.make_archive(f"{staging}/{name}-{uuid.uuid4().hex[:8]}", "zip", root_dir=parent, base_dir=name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
