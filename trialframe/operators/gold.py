@@ -20,7 +20,7 @@ from trialframe.functions.imaging import modality_flags
 from trialframe.functions.text import clean_code, clean_text
 from trialframe.operators import silver as S
 
-DOC = F.col("doc")
+DOC = "doc"
 
 # Statuses that count as an active study.
 ACTIVE_STATUSES = ["RECRUITING", "NOT_YET_RECRUITING", "ENROLLING_BY_INVITATION", "ACTIVE_NOT_RECRUITING"]

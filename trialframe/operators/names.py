@@ -17,7 +17,6 @@ from trialframe.functions.names import organisation_key, organisation_spelling
 from trialframe.functions.text import clean_text
 from trialframe.operators import silver as S
 
-DOC = F.col("doc")
 
 
 def name_mentions(docs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from trialframe.functions import json as J
 from trialframe.operators import silver as S
 from trialframe.sources import pages as P
 
-STUDY = F.col("study")
+STUDY = "study"
 STATUS_MODULE = f"{S.PS}.statusModule"
 
 # The seven modules the project reads, with the output column each becomes.

@@ -23,7 +23,7 @@ from trialframe.functions.text import clean_code
 from trialframe.operators import gold as G
 from trialframe.operators import silver as S
 
-DOC = F.col("doc")
+DOC = "doc"
 NUMERIC_FEATURES = ["log_sites", "log_countries", "log_conditions", "log_enrollment", "enrollment_missing"]
 
 

@@ -52,7 +52,7 @@ SILVER_COLUMNS = [
     "has_results",
 ]
 
-DOC = F.col("doc")
+DOC = "doc"
 
 
 def silver_fields(doc: Column = DOC) -> dict[str, Column]:

@@ -20,7 +20,6 @@ from trialframe.functions import json as J
 from trialframe.functions.dates import parse_date
 from trialframe.functions.text import clean_code
 
-_EARLIEST = F.lit("0001-01-01").cast("date")
 STATUS_PATH = "$.protocolSection.statusModule.overallStatus"
 
 
@@ -31,7 +30,7 @@ def with_update_date(raw: DataFrame) -> DataFrame:
 def _current_rank() -> Column:
     """Newest parsed update date first (unknown dates last), then newest run, then record id."""
     update = F.col("update_date")
-    return F.struct(update.isNotNull(), F.coalesce(update, _EARLIEST), F.col("ingestion_run_id"), F.col("record_id"))
+    return F.struct(update.isNotNull(), F.coalesce(update, F.lit("0001-01-01").cast("date")), F.col("ingestion_run_id"), F.col("record_id"))
 
 
 def current_rows(raw: DataFrame, with_payload: bool = False) -> DataFrame:
