@@ -75,13 +75,9 @@ def _materialise(written: DataFrame) -> DataFrame:
 
 def read_landed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Landed page files back as (page_id, run_id, body), the body exactly as written."""
-    files = (
-        spark.read.schema("value string, run_id string")
-        .option("wholetext", "true")
-        .option("pathGlobFilter", "*.json")
-        .text(root)
-    )
-    name = F.col("_metadata.file_name")
+    files = spark.read.schema("value string, run_id string").option("pathGlobFilter", "*.json").text(root, wholetext=True)
+    # file_name is in URI form (our '%' escapes appear as '%25'): undo that, then our own escaping.
+    name = F.url_decode(F.col("_metadata.file_name"))
     return files.select(
         F.url_decode(F.regexp_extract(name, r"^(.*)\.json$", 1)).alias("page_id"),
         F.col("run_id").cast("string").alias("run_id"),
