@@ -34,9 +34,9 @@ def test_stream_with_restart_matches_batch_load(spark, sf001, scratch):
     os.makedirs(f"{scratch}/pages")
     _split_into_files(spark, pages, scratch, 4)
     bronze = f"{scratch}/bronze"
-    B.seed_bronze(spark, raw_studies(spark, sf001), bronze)
+    tracking = {"prior": raw_studies(spark, sf001), "track_pages": True, "track_current": True}
     # First run reads two files, then a restart picks up the rest from the checkpoint.
-    first = StreamingLoader(spark, bronze, f"{scratch}/state")
+    first = StreamingLoader(spark, bronze, f"{scratch}/state", **tracking)
     first.start_mark()
     query = (
         page_stream(spark, f"{scratch}/pages", max_files_per_trigger=1)
@@ -48,7 +48,7 @@ def test_stream_with_restart_matches_batch_load(spark, sf001, scratch):
     while query.lastProgress is None or len(os.listdir(f"{scratch}/state/pages")) < 2:
         query.awaitTermination(0.5)
     query.stop()
-    second = StreamingLoader(spark, bronze, f"{scratch}/state")
+    second = StreamingLoader(spark, bronze, f"{scratch}/state", **tracking)
     second.run(f"{scratch}/pages", max_files_per_trigger=1)
     second.run(f"{scratch}/pages", max_files_per_trigger=1)  # nothing new: adds nothing
 
@@ -122,5 +122,5 @@ def test_build_twice_gives_same_tables(spark, data_root, scratch):
     assert first == second and len(first) == 16
     assert B.read_bronze(spark, f"{scratch}/raw_studies").count() == snapshot_rows
     assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/silver_studies").collect()) == silver_first
-    current = H.current_studies(B.read_bronze(spark, f"{scratch}/raw_studies"))
+    current = H.current_studies(B.read_bronze(spark, f"{scratch}/raw_studies", raw_studies(spark, folder)))
     assert first["current_studies"] == current.count()

@@ -27,9 +27,14 @@ def collaboration_edges(sponsors: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(node, label) with label the smallest node of its component; runs to convergence."""
+    """(node, label) with label the smallest node of its component; runs to convergence.
+
+    ``edges`` must hold both directions of every edge. The graph is
+    checkpointed once, so rounds never recompute it from its sources.
+    """
     spark = nodes.sparkSession
     checkpoint_root(spark)
+    edges = edges.select("a", "b").checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
     rounds = 0
     while True:
@@ -38,16 +43,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | N
             F.min("label").alias("offer")
         )
         stepped = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
         jumped = (
             stepped.alias("s")
-            .join(stepped.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(F.col("s.node").alias("node"), F.least("s.label", F.coalesce("t.label", "s.label")).alias("label"))
+            .join(stepped.select("node", "label").alias("t"), F.col("s.label") == F.col("t.node"), "left")
+            .select(
+                F.col("s.node").alias("node"),
+                F.least("s.label", F.coalesce("t.label", "s.label")).alias("label"),
+                F.col("s.old").alias("old"),
+            )
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        labels = jumped.select("node", "label")
+        settled = jumped.where(F.col("label") != F.col("old")).isEmpty()
+        if settled or (max_rounds is not None and rounds >= max_rounds):
             return labels
 
 

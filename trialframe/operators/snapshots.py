@@ -33,11 +33,15 @@ def _current_rank() -> Column:
     return F.struct(update.isNotNull(), F.coalesce(update, F.lit("0001-01-01").cast("date")), F.col("ingestion_run_id"), F.col("record_id"))
 
 
-def current_rows(raw: DataFrame, with_payload: bool = False) -> DataFrame:
-    """One row per nct_id: the snapshot that is current under the ranking rule."""
+def current_rows(raw: DataFrame, with_payload: bool = False, extra: list[str] | None = None) -> DataFrame:
+    """One row per nct_id: the snapshot that is current under the ranking rule.
+
+    ``extra`` names further columns of ``raw`` to carry with the winner.
+    """
     fields = ["record_id", "ingestion_run_id", "source_updated_at", "update_date"]
     if with_payload:
         fields.append("source_payload")
+    fields += list(extra or [])
     ranked = with_update_date(raw)
     winners = ranked.groupBy("nct_id").agg(F.max_by(F.struct(*fields), _current_rank()).alias("w"))
     return winners.select("nct_id", *[F.col(f"w.{f}").alias(f) for f in fields])
@@ -47,9 +51,33 @@ def current_studies(raw: DataFrame) -> DataFrame:
     return current_rows(raw).select("nct_id", "record_id", "ingestion_run_id", "source_updated_at", "update_date")
 
 
-def current_documents(raw: DataFrame) -> DataFrame:
-    """Current rows with the payload parsed as ``doc`` (only winners are parsed)."""
-    return current_rows(raw, with_payload=True).withColumn("doc", J.parse(F.col("source_payload")))
+def pruned_document(payload: Column, modules: list[str], top_level: list[str] = ()) -> Column:
+    """The payload reduced to the named protocolSection modules and top-level keys.
+
+    A module that is absent, or sits in a payload that does not parse,
+    becomes JSON null, which every accessor reads the same way as absent.
+    """
+    doc = J.parse(payload)
+    if not modules and not top_level:
+        return F.parse_json(F.lit("{}"))
+    section = F.struct(*[J.at(doc, f"$.protocolSection.{m}").alias(m) for m in modules]) if modules else F.lit(None)
+    keys = [J.at(doc, f"$.{k}").alias(k) for k in top_level]
+    return F.to_variant_object(F.struct(section.alias("protocolSection"), *keys))
+
+
+def current_documents(raw: DataFrame, modules: list[str] | None = None, top_level: list[str] = ()) -> DataFrame:
+    """Current rows with their document as ``doc`` (VARIANT).
+
+    With ``modules`` (and optional ``top_level`` keys) each snapshot is
+    pruned to those parts before the winner per study is chosen, so the
+    shuffle carries a few modules instead of whole payloads of up to 50 KB
+    (long summaries, hundreds of sites). Without it the whole payload is
+    carried as text and only the winners are parsed.
+    """
+    if modules is None:
+        return current_rows(raw, with_payload=True).withColumn("doc", J.parse(F.col("source_payload")))
+    pruned = raw.withColumn("doc", pruned_document(F.col("source_payload"), modules, list(top_level)))
+    return current_rows(pruned, extra=["doc"])
 
 
 def studies_as_of(raw: DataFrame, as_of_run: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Repeatable full build: load landed pages into the raw table, then rebuild every table from it.
 
-The current documents (one payload per study) are written once to a working
-table, and the cleaned and analytic tables are all read from that table, so
-the raw table is aggregated once per build rather than once per output.
+The current documents (one per study, pruned to the modules the tables
+read) are written once to a working table, and the cleaned and analytic
+tables are all read from that table, so the raw table is aggregated once
+per build rather than once per output.
 Every output is overwritten, so the same inputs always give the same tables;
 the second load of the same pages inserts nothing.
 """
@@ -14,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.functions import json as J
 from trialframe.operators import gold as G
 from trialframe.operators import silver as S
 from trialframe.operators import snapshots as H
@@ -57,23 +57,32 @@ def build_layers(
 ) -> DataFrame:
     """Load pages (all runs, or ``run_ids``) and overwrite the cleaned and analytic tables.
 
-    The raw table lives at ``<output_root>/raw_studies``; on the first build
-    it starts as a copy of ``raw_studies`` in ``raw_folder``. Returns one row
-    per written table: table_name, rows.
+    The raw table is ``raw_studies`` in ``raw_folder`` (read-only) together
+    with the rows this build and earlier builds appended under
+    ``<output_root>/raw_studies``. Returns one row per written table:
+    table_name, rows.
     """
     prepare(spark)
     root = output_root.rstrip("/")
     bronze = f"{root}/raw_studies"
-    if not B.path_exists(spark, bronze):
-        B.seed_bronze(spark, raw_studies(spark, raw_folder), bronze)
+    prior = raw_studies(spark, raw_folder)
     pages = raw_pages(spark, pages_folder)
     if run_ids is not None:
         pages = pages.where(F.col("run_id").isin(run_ids))
-    load_pages(spark, pages, bronze, f"{root}/_work/outcomes", loaded_at)
+    load_pages(spark, pages, bronze, f"{root}/_work/outcomes", loaded_at, prior=prior)
 
-    current = H.current_rows(B.read_bronze(spark, bronze), with_payload=True)
+    modules = [
+        "identificationModule",
+        "statusModule",
+        "sponsorCollaboratorsModule",
+        "conditionsModule",
+        "designModule",
+        "armsInterventionsModule",
+        "contactsLocationsModule",
+    ]
+    current = H.current_documents(B.read_bronze(spark, bronze, prior), modules, ["hasResults"])
     current.write.mode("overwrite").parquet(f"{root}/_work/current_documents")
-    docs = spark.read.parquet(f"{root}/_work/current_documents").withColumn("doc", J.parse(F.col("source_payload")))
+    docs = spark.read.parquet(f"{root}/_work/current_documents")
 
     written = []
     for name, table in _tables(docs).items():

@@ -23,9 +23,22 @@ from trialframe.sources.tables import raw_studies
 AS_OF_DATE = dt.date(2026, 12, 1)
 
 
-def _docs(spark: SparkSession, folder: str) -> DataFrame:
+# protocolSection modules, as the jobs below name the parts of a study they read.
+IDENT = "identificationModule"
+STATUS = "statusModule"
+SPONSORS = "sponsorCollaboratorsModule"
+CONDS = "conditionsModule"
+DESIGN = "designModule"
+ARMS = "armsInterventionsModule"
+SITES = "contactsLocationsModule"
+SILVER_MODULES = [IDENT, STATUS, SPONSORS, DESIGN]
+ALL_MODULES = [IDENT, STATUS, SPONSORS, CONDS, DESIGN, ARMS, SITES]
+
+
+def _docs(spark: SparkSession, folder: str, *modules: str, results: bool = False) -> DataFrame:
+    """Current study documents, each pruned to ``modules`` (and hasResults) before the shuffle."""
     prepare(spark)
-    return H.current_documents(raw_studies(spark, folder))
+    return H.current_documents(raw_studies(spark, folder), list(modules), ["hasResults"] if results else [])
 
 
 def current_studies(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,59 +47,59 @@ def current_studies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_studies(spark: SparkSession, folder: str) -> DataFrame:
-    return S.silver_studies(_docs(spark, folder))
+    return S.silver_studies(_docs(spark, folder, *SILVER_MODULES, results=True))
 
 
 def study_phases(spark: SparkSession, folder: str) -> DataFrame:
-    return S.study_phases(_docs(spark, folder))
+    return S.study_phases(_docs(spark, folder, DESIGN))
 
 
 def study_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return S.study_conditions(_docs(spark, folder))
+    return S.study_conditions(_docs(spark, folder, CONDS))
 
 
 def study_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    return S.study_keywords(_docs(spark, folder))
+    return S.study_keywords(_docs(spark, folder, CONDS))
 
 
 def study_interventions(spark: SparkSession, folder: str) -> DataFrame:
-    return S.study_interventions(_docs(spark, folder))
+    return S.study_interventions(_docs(spark, folder, ARMS))
 
 
 def study_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return S.study_locations(_docs(spark, folder))
+    return S.study_locations(_docs(spark, folder, SITES))
 
 
 def study_sponsors(spark: SparkSession, folder: str) -> DataFrame:
-    return S.study_sponsors(_docs(spark, folder))
+    return S.study_sponsors(_docs(spark, folder, SPONSORS))
 
 
 def recruiting_count(spark: SparkSession, folder: str, term: str = "lymphoma") -> DataFrame:
-    return G.recruiting_count(_docs(spark, folder), term)
+    return G.recruiting_count(_docs(spark, folder, STATUS, CONDS), term)
 
 
 def phase_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return G.phase_distribution(_docs(spark, folder))
+    return G.phase_distribution(_docs(spark, folder, DESIGN))
 
 
 def active_by_country(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return G.active_by_country(_docs(spark, folder), k)
+    return G.active_by_country(_docs(spark, folder, STATUS, SITES), k)
 
 
 def top_sponsors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return G.top_sponsors(_docs(spark, folder), k)
+    return G.top_sponsors(_docs(spark, folder, SPONSORS), k)
 
 
 def intervention_types(spark: SparkSession, folder: str) -> DataFrame:
-    return G.intervention_types(_docs(spark, folder))
+    return G.intervention_types(_docs(spark, folder, ARMS))
 
 
 def trial_duration(spark: SparkSession, folder: str) -> DataFrame:
-    return G.trial_duration(_docs(spark, folder))
+    return G.trial_duration(_docs(spark, folder, STATUS))
 
 
 def duration_by_phase(spark: SparkSession, folder: str) -> DataFrame:
-    return G.duration_by_phase(_docs(spark, folder))
+    return G.duration_by_phase(_docs(spark, folder, STATUS, DESIGN))
 
 
 def stale_studies(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_DATE, days: int = 365) -> DataFrame:
@@ -94,39 +107,39 @@ def stale_studies(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_DATE,
 
 
 def imaging_usage(spark: SparkSession, folder: str) -> DataFrame:
-    return G.imaging_usage(_docs(spark, folder))
+    return G.imaging_usage(_docs(spark, folder, IDENT, CONDS, ARMS))
 
 
 def imaging_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    return G.imaging_cohort(_docs(spark, folder))
+    return G.imaging_cohort(_docs(spark, folder, IDENT, CONDS, ARMS))
 
 
 def trial_trends(spark: SparkSession, folder: str) -> DataFrame:
-    return G.trial_trends(_docs(spark, folder))
+    return G.trial_trends(_docs(spark, folder, STATUS))
 
 
 def recruiting_by_country(spark: SparkSession, folder: str, term: str = "lymphoma") -> DataFrame:
-    return G.recruiting_by_country(_docs(spark, folder), term)
+    return G.recruiting_by_country(_docs(spark, folder, STATUS, CONDS, SITES), term)
 
 
 def condition_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
-    return G.condition_cooccurrence(_docs(spark, folder))
+    return G.condition_cooccurrence(_docs(spark, folder, CONDS))
 
 
 def results_reporting_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return G.results_reporting_rate(_docs(spark, folder))
+    return G.results_reporting_rate(_docs(spark, folder, STATUS, SPONSORS, results=True))
 
 
 def sponsor_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    return G.sponsor_portfolio(_docs(spark, folder))
+    return G.sponsor_portfolio(_docs(spark, folder, STATUS, SPONSORS, results=True))
 
 
 def overdue_studies(spark: SparkSession, folder: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
-    return G.overdue_studies(_docs(spark, folder), as_of)
+    return G.overdue_studies(_docs(spark, folder, STATUS), as_of)
 
 
 def filter_condition(spark: SparkSession, folder: str, term: str = "lymphoma") -> DataFrame:
-    return G.filter_condition(_docs(spark, folder), term)
+    return G.filter_condition(_docs(spark, folder, CONDS), term)
 
 
 def studies_as_of(spark: SparkSession, folder: str, as_of_run: str = "20250102T040000Z") -> DataFrame:
@@ -135,7 +148,7 @@ def studies_as_of(spark: SparkSession, folder: str, as_of_run: str = "20250102T0
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quality_report(_docs(spark, folder))
+    return Q.quality_report(_docs(spark, folder, *ALL_MODULES, results=True))
 
 
 def approx_country_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,22 +157,22 @@ def approx_country_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_duration_quantiles(_docs(spark, folder))
+    return A.approx_duration_quantiles(_docs(spark, folder, STATUS))
 
 
 def approx_top_sponsors(spark: SparkSession, folder: str) -> DataFrame:
-    return A.approx_top_sponsors(_docs(spark, folder))
+    return A.approx_top_sponsors(_docs(spark, folder, SPONSORS))
 
 
 def sponsor_collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
-    return NW.sponsor_collaboration_components(_docs(spark, folder))
+    return NW.sponsor_collaboration_components(_docs(spark, folder, SPONSORS))
 
 
 def sponsor_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return NM.sponsor_name_clusters(_docs(spark, folder))
+    return NM.sponsor_name_clusters(_docs(spark, folder, SPONSORS, SITES))
 
 
 def termination_risk_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Fit, save and apply the termination-risk model; scores every current study."""
-    docs = _docs(spark, folder)
+    docs = _docs(spark, folder, STATUS, SPONSORS, CONDS, DESIGN, ARMS, SITES)
     return RK.termination_risk(docs, model_path or f"{work_dir(spark, 'risk')}/model")

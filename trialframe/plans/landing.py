@@ -19,7 +19,6 @@ from trialframe.operators import projections as R
 from trialframe.operators import snapshots as H
 from trialframe.plans import load as LD
 from trialframe.session import prepare, work_dir
-from trialframe.sources import bronze as B
 from trialframe.sources import pages as P
 from trialframe.sources.tables import raw_pages, raw_studies
 
@@ -80,12 +79,15 @@ def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_bronze(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Load every run of the landed pages into a copy of the raw table; return the audit."""
+    """Load every run of the landed pages on top of ``raw_studies``; return the audit.
+
+    New rows go to a fresh folder; the given table counts as stored and is not copied.
+    """
     pages = _pages(spark, folder)
     root = work_dir(spark, "load")
-    bronze = f"{root}/raw_studies"
-    B.seed_bronze(spark, raw_studies(spark, folder), bronze)
-    audit = LD.load_pages(spark, pages, bronze, f"{root}/outcomes", loaded_at)
+    audit = LD.load_pages(
+        spark, pages, f"{root}/raw_studies", f"{root}/outcomes", loaded_at, prior=raw_studies(spark, folder)
+    )
     audit.write.parquet(f"{root}/audit")
     return spark.read.parquet(f"{root}/audit")
 

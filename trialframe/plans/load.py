@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialframe.operators import landing as L
 from trialframe.sources import bronze as B
@@ -33,24 +32,21 @@ def load_pages(
     bronze_path: str,
     audit_path: str,
     loaded_at: dt.datetime | None = None,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Load the studies of usable pages into the raw table at ``bronze_path``.
 
-    Returns the per-run audit (pages, rejected_pages, found, inserted,
-    missing_id, duplicate). Loading the same pages again inserts nothing.
+    ``prior`` holds snapshot rows stored elsewhere that count as already
+    loaded (see ``read_bronze``). Returns the per-run audit (pages,
+    rejected_pages, found, inserted, missing_id, duplicate). Loading the
+    same pages again inserts nothing.
     """
     loaded_at = loaded_at or now_utc()
     B.create_bronze(spark, bronze_path)
-    stored = B.read_bronze(spark, bronze_path)
+    stored = B.read_bronze(spark, bronze_path, prior)
     outcomes = decide_outcomes(spark, pages, stored, audit_path)
     rows = L.inserted_rows(pages, outcomes, stored, loaded_at)
     B.append_bronze(rows, bronze_path)
     return L.load_audit(pages, outcomes)
 
 
-def inserted_snapshots(spark: SparkSession, bronze_path: str, audit_path: str) -> DataFrame:
-    """Raw-table rows written by the load whose outcomes are at ``audit_path``."""
-    inserted = spark.read.parquet(audit_path).where(F.col("outcome") == "inserted").select(
-        F.col("run_id").alias("ingestion_run_id"), "nct_id"
-    )
-    return B.read_bronze(spark, bronze_path).join(inserted, ["ingestion_run_id", "nct_id"], "left_semi")

@@ -1,8 +1,9 @@
 """Streaming jobs over a data folder: ``raw_pages`` is read as a stream of landed page files.
 
-Each job seeds a fresh raw table from ``raw_studies`` under the session's
-shared checkpoint root, streams the page files through the loader until
-every available file is processed, and returns the resulting table.
+Each job appends to a fresh folder under the session's shared checkpoint
+root, with ``raw_studies`` counting as already stored (it is never copied),
+streams the page files through the loader until every available file is
+processed, and returns the resulting table.
 """
 
 from __future__ import annotations
@@ -10,19 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.session import prepare, work_dir
-from trialframe.sources import bronze as B
 from trialframe.sources.tables import raw_studies
 from trialframe.streaming.loader import StreamingLoader
 
 PAGES_FILE = "raw_pages.parquet"
 
 
-def _streamed(spark: SparkSession, folder: str) -> StreamingLoader:
+def _streamed(spark: SparkSession, folder: str, **tracking) -> StreamingLoader:
     prepare(spark)
     root = work_dir(spark, "stream")
-    bronze = f"{root}/raw_studies"
-    B.seed_bronze(spark, raw_studies(spark, folder), bronze)
-    loader = StreamingLoader(spark, bronze, f"{root}/state")
+    loader = StreamingLoader(
+        spark, f"{root}/raw_studies", f"{root}/state", prior=raw_studies(spark, folder), **tracking
+    )
     loader.run(folder, glob=PAGES_FILE)
     return loader
 
@@ -34,9 +34,10 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_current_studies(spark: SparkSession, folder: str) -> DataFrame:
     """The current-studies table merged micro-batch by micro-batch."""
-    return _streamed(spark, folder).current_table().select("nct_id", "ingestion_run_id", "source_updated_at")
+    loader = _streamed(spark, folder, track_current=True)
+    return loader.current_table().select("nct_id", "ingestion_run_id", "source_updated_at")
 
 
 def streaming_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The running load audit per landing run after every page has arrived."""
-    return _streamed(spark, folder).run_audit()
+    return _streamed(spark, folder, track_pages=True).run_audit()

@@ -41,8 +41,15 @@ def create_bronze(spark: SparkSession, path: str) -> None:
     empty.write.mode("errorifexists").partitionBy("ingestion_run_id").parquet(path)
 
 
-def read_bronze(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RAW_STUDIES_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
+def read_bronze(spark: SparkSession, path: str, prior: DataFrame | None = None) -> DataFrame:
+    """Rows of the table at ``path``, plus ``prior`` rows stored elsewhere (read-only), if given.
+
+    ``prior`` lets a load append to its own folder while an existing
+    snapshot table, which it may not write to, still counts as stored:
+    nothing is copied.
+    """
+    own = spark.read.schema(RAW_STUDIES_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
+    return own if prior is None else prior.select(*BRONZE_COLUMNS).unionByName(own)
 
 
 def append_bronze(rows: DataFrame, path: str) -> None:

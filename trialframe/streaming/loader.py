@@ -62,13 +62,30 @@ class StreamingLoader:
     """Load landed pages into the raw table at ``bronze_path`` as they arrive.
 
     ``state_root`` holds the stream checkpoint and the per-batch folders.
-    The raw table must exist before the stream starts (see ``seed_bronze``).
+    ``prior`` holds snapshot rows stored elsewhere that count as already
+    loaded. ``track_pages`` keeps the page ledger behind ``run_audit``;
+    ``track_current`` merges every batch into the current-studies table.
     """
 
-    def __init__(self, spark: SparkSession, bronze_path: str, state_root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        bronze_path: str,
+        state_root: str,
+        prior: DataFrame | None = None,
+        track_pages: bool = False,
+        track_current: bool = False,
+    ):
         self.spark = spark
         self.bronze_path = bronze_path
         self.state_root = state_root.rstrip("/")
+        self.prior = prior
+        self.track_pages = track_pages
+        self.track_current = track_current
+        B.create_bronze(spark, bronze_path)
+
+    def stored(self) -> DataFrame:
+        return B.read_bronze(self.spark, self.bronze_path, self.prior)
 
     @property
     def checkpoint(self) -> str:
@@ -78,7 +95,7 @@ class StreamingLoader:
         """Largest record id stored before the stream first ran; recorded once."""
         mark_path = f"{self.state_root}/start_mark"
         if not B.path_exists(self.spark, f"{mark_path}/_SUCCESS"):
-            base = B.read_bronze(self.spark, self.bronze_path).agg(F.max("record_id")).first()[0] or 0
+            base = self.stored().agg(F.max("record_id")).first()[0] or 0
             self.spark.createDataFrame([(int(base),)], "record_id bigint").write.mode("overwrite").parquet(mark_path)
         return self.spark.read.parquet(mark_path).first()["record_id"]
 
@@ -91,9 +108,12 @@ class StreamingLoader:
                 self.bronze_path,
                 f"{self.state_root}/outcomes/epoch={epoch}",
                 loaded_at or now_utc(),
+                prior=self.prior,
             )
-            self._record_pages(batch, epoch)
-            self._merge_current(epoch)
+            if self.track_pages:
+                self._record_pages(batch, epoch)
+            if self.track_current:
+                self._merge_current(epoch)
         finally:
             batch.unpersist()
 
@@ -109,7 +129,7 @@ class StreamingLoader:
 
     def _merge_current(self, epoch: int) -> None:
         root = f"{self.state_root}/current"
-        stored = B.read_bronze(self.spark, self.bronze_path)
+        stored = self.stored()
         earlier = [v for v in _versions(self.spark, root, "version") if v <= epoch]
         if earlier:
             previous = self.spark.read.parquet(f"{root}/version={earlier[-1]}")
@@ -143,7 +163,7 @@ class StreamingLoader:
     def appended_rows(self) -> DataFrame:
         """Raw-table rows this stream appended."""
         mark = self.start_mark()
-        return B.read_bronze(self.spark, self.bronze_path).where(F.col("record_id") > mark)
+        return self.stored().where(F.col("record_id") > mark)
 
     def current_table(self) -> DataFrame:
         root = f"{self.state_root}/current"
