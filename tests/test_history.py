@@ -123,3 +123,25 @@ def test_check_bronze_counts(spark):
     assert got["payload_is_object"] == 2
     assert got["id_matches_payload"] == 3
     assert len(got) == 9
+
+
+def test_versions_and_redundant_against_python(spark, sf001):
+    raw = raw_studies(spark, sf001)
+    by_study = {}
+    for r in raw.select("record_id", "nct_id", "ingestion_run_id", "source_payload").collect():
+        by_study.setdefault(r["nct_id"], []).append(r)
+    redundant, versions = {}, {}
+    for nct_id, rows in by_study.items():
+        rows.sort(key=lambda r: (r["ingestion_run_id"], r["record_id"]))
+        version = 0
+        for i, r in enumerate(rows):
+            same = i > 0 and json.loads(r["source_payload"]) == json.loads(rows[i - 1]["source_payload"])
+            if same:
+                redundant[r["record_id"]] = rows[i - 1]["record_id"]
+            else:
+                version += 1
+            versions[(nct_id, version)] = versions.get((nct_id, version), 0) + 1
+    got = {r["record_id"]: r["previous_record_id"] for r in H.redundant_snapshots(raw).collect()}
+    assert got == redundant
+    got_versions = {(r["nct_id"], r["version"]): r["snapshots"] for r in H.study_versions(raw).collect()}
+    assert got_versions == versions

@@ -2,10 +2,10 @@
 
 The current row per study is an aggregation (``max_by`` over a ranking
 struct), so a study with many snapshots is reduced on the map side before
-any shuffle. Per-study sequences (versions, transitions, late copies) use
-windows keyed by study id; one study's snapshots are bounded by how often
-it was loaded, and the window carries only narrow columns and a digest,
-never the payload.
+any shuffle. Per-study sequences (versions, transitions, late copies) scan
+each study's snapshots in load order with ``scan_by_key``, which splits a
+study with very many snapshots over several tasks; the scans carry only
+narrow columns and a digest, never the payload.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import json as J
 from trialframe.functions.dates import parse_date
 from trialframe.functions.text import clean_code
+from trialframe.operators.sequences import scan_by_key
 
 STATUS_PATH = "$.protocolSection.statusModule.overallStatus"
 
@@ -86,8 +87,7 @@ def studies_as_of(raw: DataFrame, as_of_run: str) -> DataFrame:
     return current_rows(before).select("nct_id", "record_id", "ingestion_run_id", "source_updated_at")
 
 
-def _load_order(key: str = "nct_id") -> Window:
-    return Window.partitionBy(key).orderBy("ingestion_run_id", "record_id")
+LOAD_ORDER = ["ingestion_run_id", "record_id"]
 
 
 def freshness(raw: DataFrame, as_of: dt.datetime, max_age_days: int) -> DataFrame:
@@ -166,10 +166,10 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     rows = raw.select("nct_id", "ingestion_run_id", "record_id", status.alias("status")).where(
         F.col("status").isNotNull()
     )
-    moves = rows.withColumn("from_status", F.lag("status").over(_load_order())).where(
-        F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status"))
+    moves = scan_by_key(rows, "nct_id", LOAD_ORDER, lags=["status"]).where(
+        F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))
     )
-    return moves.groupBy("from_status", F.col("status").alias("to_status")).agg(
+    return moves.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.countDistinct("nct_id").alias("studies"),
     )
@@ -190,10 +190,9 @@ def update_cadence(raw: DataFrame) -> DataFrame:
 def late_snapshots(raw: DataFrame) -> DataFrame:
     """Snapshots whose update date is older than one loaded before them for the same study."""
     dated = with_update_date(raw).select("record_id", "nct_id", "ingestion_run_id", "update_date")
-    before = _load_order().rowsBetween(Window.unboundedPreceding, -1)
-    flagged = dated.withColumn("newest_before", F.max("update_date").over(before))
-    return flagged.where(F.col("update_date") < F.col("newest_before")).select(
-        "record_id", "nct_id", "ingestion_run_id", "update_date", "newest_before"
+    flagged = scan_by_key(dated, "nct_id", LOAD_ORDER, max_before="update_date")
+    return flagged.where(F.col("update_date") < F.col("update_date_before")).select(
+        "record_id", "nct_id", "ingestion_run_id", "update_date", F.col("update_date_before").alias("newest_before")
     )
 
 
@@ -208,22 +207,20 @@ def _with_digest(raw: DataFrame) -> DataFrame:
 
 def redundant_snapshots(raw: DataFrame) -> DataFrame:
     """Snapshots equal (as JSON) to the previous snapshot of the same study."""
-    order = _load_order()
-    rows = _with_digest(raw).withColumns(
-        {"prev_digest": F.lag("digest").over(order), "previous_record_id": F.lag("record_id").over(order)}
-    )
+    rows = scan_by_key(_with_digest(raw), "nct_id", LOAD_ORDER, lags=["digest", "record_id"])
     return rows.where(F.col("digest") == F.col("prev_digest")).select(
-        "record_id", "nct_id", "ingestion_run_id", "previous_record_id"
+        "record_id", "nct_id", "ingestion_run_id", F.col("prev_record_id").alias("previous_record_id")
     )
 
 
 def study_versions(raw: DataFrame) -> DataFrame:
     """Distinct consecutive versions of each study, with when each was first and last seen."""
-    order = _load_order()
-    rows = _with_digest(raw).withColumn("prev_digest", F.lag("digest").over(order))
-    starts = F.when(F.col("prev_digest").isNull() | (F.col("prev_digest") != F.col("digest")), 1).otherwise(0)
-    numbered = rows.withColumn(
-        "version", F.sum(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    rows = scan_by_key(_with_digest(raw), "nct_id", LOAD_ORDER, lags=["digest"])
+    starts = rows.withColumn(
+        "starts", F.when(F.col("prev_digest").isNull() | (F.col("prev_digest") != F.col("digest")), 1).otherwise(0)
+    ).drop("prev_digest")
+    numbered = scan_by_key(starts, "nct_id", LOAD_ORDER, sum_upto="starts").withColumn(
+        "version", F.col("starts_upto").cast("int")
     )
     load_key = F.struct("ingestion_run_id", "record_id")
     versions = numbered.groupBy("nct_id", "version").agg(
@@ -232,8 +229,8 @@ def study_versions(raw: DataFrame) -> DataFrame:
         F.min("extracted_at").alias("valid_from"),
         F.count(F.lit(1)).alias("snapshots"),
     )
-    next_version = Window.partitionBy("nct_id").orderBy("version")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(next_version)).select(
+    following = versions.select("nct_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["nct_id", "version"], "left").select(
         "nct_id", "version", "first_run", "last_run", "valid_from", "valid_to", "snapshots"
     )
 
