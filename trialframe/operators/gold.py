@@ -276,3 +276,65 @@ def filter_condition(docs: DataFrame, term: str = "lymphoma") -> DataFrame:
     needle = F.lower(F.lit(term))
     matched = F.array_sort(F.array_distinct(F.filter(conditions(), lambda c: F.lower(c).contains(needle))))
     return docs.select("nct_id", matched.alias("matched_conditions")).where(F.size("matched_conditions") > 0)
+
+
+def enrollment_by_phase(docs: DataFrame) -> DataFrame:
+    """Enrollment per phase label: studies reporting it, total, mean and exact median."""
+    fields = S.silver_fields()
+    rows = docs.select(phase_label().alias("phase_label"), fields["enrollment"].alias("enrollment")).where(
+        F.col("enrollment").isNotNull()
+    )
+    return rows.groupBy("phase_label").agg(
+        F.count(F.lit(1)).alias("studies"),
+        F.sum("enrollment").cast("bigint").alias("total_enrollment"),
+        F.avg("enrollment").cast("double").alias("mean_enrollment"),
+        F.percentile(F.col("enrollment"), F.lit(0.5)).cast("double").alias("median_enrollment"),
+    )
+
+
+def imaging_trends(docs: DataFrame) -> DataFrame:
+    """Per start year: current studies, and how many mention each imaging modality."""
+    fields = S.silver_fields()
+    flagged = docs.select(F.year(fields["start_date"]).alias("start_year"), imaging_text().alias("text")).where(
+        F.col("start_year").isNotNull()
+    ).select("start_year", *[c.alias(n) for n, c in modality_flags(F.col("text")).items()])
+    return flagged.groupBy(F.col("start_year").cast("int").alias("start_year")).agg(
+        F.count(F.lit(1)).alias("studies"),
+        F.count_if("pet_ct").alias("pet_ct"),
+        F.count_if("pet").alias("pet"),
+        F.count_if("mri").alias("mri"),
+        F.count_if("other").alias("other"),
+        F.count_if(F.col("pet_ct") | F.col("pet") | F.col("mri") | F.col("other")).alias("any_imaging"),
+    )
+
+
+def site_footprint(docs: DataFrame) -> DataFrame:
+    """Per lead sponsor: current studies, sites listed across them and distinct countries."""
+    rows = docs.select(
+        lead_sponsor().alias("sponsor_name"),
+        F.size(S.objects_of(J.array_at(DOC, S.LOCATIONS))).alias("sites"),
+        countries().alias("countries"),
+    ).where(F.col("sponsor_name").isNotNull())
+    per_study = rows.groupBy("sponsor_name").agg(
+        F.count(F.lit(1)).alias("studies"),
+        F.sum(F.coalesce(F.col("sites"), F.lit(0))).cast("bigint").alias("sites"),
+    )
+    # Distinct countries from (sponsor, country) pairs: partial aggregation per pair before the count.
+    pairs = rows.select("sponsor_name", F.explode("countries").alias("country")).distinct()
+    reach = pairs.groupBy("sponsor_name").agg(F.count(F.lit(1)).alias("countries"))
+    return per_study.join(reach, "sponsor_name", "left").select(
+        "sponsor_name", "studies", "sites", F.coalesce(F.col("countries"), F.lit(0)).cast("bigint").alias("countries")
+    )
+
+
+def sponsor_class_trends(docs: DataFrame) -> DataFrame:
+    """Current studies per start year and lead sponsor class, with the change from the nearest earlier year."""
+    fields = S.silver_fields()
+    rows = docs.select(
+        F.year(fields["start_date"]).alias("start_year"), fields["lead_sponsor_class"].alias("lead_sponsor_class")
+    ).where(F.col("start_year").isNotNull())
+    counts = rows.groupBy("start_year", "lead_sponsor_class").agg(F.count(F.lit(1)).alias("studies"))
+    previous = F.lag("studies").over(Window.partitionBy("lead_sponsor_class").orderBy("start_year"))
+    return counts.select(
+        F.col("start_year").cast("int"), "lead_sponsor_class", "studies", (F.col("studies") - previous).alias("change")
+    )

@@ -176,3 +176,19 @@ def termination_risk_model(spark: SparkSession, folder: str, model_path: str | N
     """Fit, save and apply the termination-risk model; scores every current study."""
     docs = _docs(spark, folder, STATUS, SPONSORS, CONDS, DESIGN, ARMS, SITES)
     return RK.termination_risk(docs, model_path or f"{work_dir(spark, 'risk')}/model")
+
+
+def enrollment_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    return G.enrollment_by_phase(_docs(spark, folder, DESIGN))
+
+
+def imaging_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return G.imaging_trends(_docs(spark, folder, IDENT, STATUS, CONDS, ARMS))
+
+
+def site_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    return G.site_footprint(_docs(spark, folder, SPONSORS, SITES))
+
+
+def sponsor_class_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return G.sponsor_class_trends(_docs(spark, folder, STATUS, SPONSORS))

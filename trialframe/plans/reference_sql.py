@@ -478,6 +478,34 @@ ids AS (SELECT DISTINCT nct_id FROM keyed WHERE run_id = '20261005T040007Z' AND
 SELECT record_id, nct_id, ingestion_run_id, extracted_at, source_updated_at FROM raw_studies
 WHERE nct_id IN (SELECT nct_id FROM ids)"""
 
+ENROLLMENT_BY_PHASE = f"""{BASE},{_LABELS}
+SELECT l.phase_label, count(*)::BIGINT AS studies, sum(s.enrollment)::BIGINT AS total_enrollment,
+  avg(s.enrollment)::DOUBLE AS mean_enrollment, quantile_cont(s.enrollment, 0.5)::DOUBLE AS median_enrollment
+FROM silver s JOIN labels l ON l.nct_id = s.nct_id WHERE s.enrollment IS NOT NULL GROUP BY 1"""
+
+IMAGING_TRENDS = f"""{BASE},{_IMAGING}
+SELECT year(s.start_date)::INTEGER AS start_year, count(*)::BIGINT AS studies,
+  count(*) FILTER (WHERE f.pet_ct)::BIGINT AS pet_ct, count(*) FILTER (WHERE f.pet)::BIGINT AS pet,
+  count(*) FILTER (WHERE f.mri)::BIGINT AS mri, count(*) FILTER (WHERE f.other)::BIGINT AS other,
+  count(*) FILTER (WHERE f.pet_ct OR f.pet OR f.mri OR f.other)::BIGINT AS any_imaging
+FROM silver s JOIN flags f ON f.nct_id = s.nct_id WHERE s.start_date IS NOT NULL GROUP BY 1"""
+
+SITE_FOOTPRINT = f"""{BASE},
+site_counts AS (SELECT nct_id, count(*) AS sites FROM location_el WHERE json_type(e) = 'OBJECT' GROUP BY 1),
+country_pairs AS (SELECT DISTINCT s.lead_sponsor_name AS sponsor_name, upper(l.country) AS country
+  FROM silver s JOIN locations l ON l.nct_id = s.nct_id WHERE l.country IS NOT NULL AND s.lead_sponsor_name IS NOT NULL)
+SELECT s.lead_sponsor_name AS sponsor_name, count(*)::BIGINT AS studies, coalesce(sum(c.sites), 0)::BIGINT AS sites,
+  (SELECT count(*) FROM country_pairs p WHERE p.sponsor_name = s.lead_sponsor_name)::BIGINT AS countries
+FROM silver s LEFT JOIN site_counts c ON c.nct_id = s.nct_id
+WHERE s.lead_sponsor_name IS NOT NULL GROUP BY 1"""
+
+SPONSOR_CLASS_TRENDS = f"""{BASE},
+counts AS (SELECT year(start_date)::INTEGER AS start_year, lead_sponsor_class, count(*)::BIGINT AS studies
+  FROM silver WHERE start_date IS NOT NULL GROUP BY 1, 2)
+SELECT start_year, lead_sponsor_class, studies,
+  studies - lag(studies) OVER (PARTITION BY lead_sponsor_class ORDER BY start_year) AS change
+FROM counts"""
+
 # Query name -> reference SQL, for the jobs checked against DuckDB.
 REFERENCE_SQL = {
     "current_studies": CURRENT_STUDIES,
@@ -529,4 +557,8 @@ REFERENCE_SQL = {
     "first_intervention": FIRST_INTERVENTION,
     "first_location": FIRST_LOCATION,
     "study_history": STUDY_HISTORY,
+    "enrollment_by_phase": ENROLLMENT_BY_PHASE,
+    "imaging_trends": IMAGING_TRENDS,
+    "site_footprint": SITE_FOOTPRINT,
+    "sponsor_class_trends": SPONSOR_CLASS_TRENDS,
 }
