@@ -142,28 +142,35 @@ def load_audit(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def inserted_rows(
-    pages: DataFrame, outcomes: DataFrame, stored: DataFrame, loaded_at: dt.datetime
-) -> DataFrame:
+def staged_studies(pages: DataFrame) -> DataFrame:
+    """Every study of usable pages once: keys, kept flag, update date text and payload JSON text."""
+    studies = P.landed_studies(pages)
+    study = F.col("study")
+    rows = studies.select(
+        "run_id",
+        "page_id",
+        "position",
+        P.study_id(study).alias("nct_id"),
+        J.string_at(study, P.UPDATE_DATE_PATH).alias("source_updated_at"),
+        J.to_text(study).alias("source_payload"),
+    ).withColumn("kept", P.has_usable_id(F.col("nct_id")))
+    return P.once_per_study(rows)
+
+
+def inserted_rows(staged: DataFrame, outcomes: DataFrame, stored: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """The new raw-table rows for the studies labelled 'inserted', with new record ids.
 
-    ``outcomes`` must be materialised before the raw table changes, or a
-    second evaluation would see the new rows as already stored.
+    ``staged`` comes from :func:`staged_studies`. ``outcomes`` must be
+    materialised before the raw table changes, or a second evaluation would
+    see the new rows as already stored.
     """
     inserted = outcomes.where(F.col("outcome") == "inserted").select("run_id", "nct_id", "page_id", "position")
     ids = assign_record_id(inserted, stored).select("page_id", "position", "record_id")
-    studies = P.landed_studies(pages).join(ids.select("page_id", "position"), ["page_id", "position"], "left_semi")
-    payloads = studies.groupBy("page_id", "position").agg(
-        F.first(P.study_id(F.col("study"))).alias("nct_id"),
-        F.first(J.to_text(F.col("study"))).alias("source_payload"),
-        F.first(J.string_at(F.col("study"), P.UPDATE_DATE_PATH)).alias("source_updated_at"),
-        F.first("run_id").alias("ingestion_run_id"),
-    )
-    return payloads.join(ids, ["page_id", "position"]).select(
+    return staged.join(ids, ["page_id", "position"]).select(
         "record_id",
         "nct_id",
         "source_payload",
         F.lit(loaded_at).cast("timestamp").alias("extracted_at"),
         "source_updated_at",
-        "ingestion_run_id",
+        F.col("run_id").alias("ingestion_run_id"),
     )

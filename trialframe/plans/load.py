@@ -1,9 +1,11 @@
 """The load job: landed pages -> new rows of the raw snapshot table, with an audit.
 
 One call loads every run present in the pages as one write job, so a
-failure leaves no row of any of them. Outcomes are written to an audit
-table first: the raw table changes during the load, and every later step
-(ids, rows, audit) must see the outcomes as they were decided.
+failure leaves no row of any of them. The pages are parsed once into a
+staged table of studies (``<audit_path>/studies``); outcomes are written
+next (``<audit_path>/outcomes``): the raw table changes during the load, and
+every later step (ids, rows, audit) must see the outcomes as they were
+decided.
 """
 
 from __future__ import annotations
@@ -44,9 +46,13 @@ def load_pages(
     loaded_at = loaded_at or now_utc()
     B.create_bronze(spark, bronze_path)
     stored = B.read_bronze(spark, bronze_path, prior)
-    outcomes = decide_outcomes(spark, pages, stored, audit_path)
-    rows = L.inserted_rows(pages, outcomes, stored, loaded_at)
-    B.append_bronze(rows, bronze_path)
+    # Parse the pages once: stage their studies, then decide and write from the staged table.
+    L.staged_studies(pages).write.mode("overwrite").parquet(f"{audit_path}/studies")
+    staged = spark.read.parquet(f"{audit_path}/studies")
+    keys = staged.select("run_id", "page_id", "position", "nct_id", "source_updated_at", "kept")
+    L.load_outcomes(keys, stored).write.mode("overwrite").parquet(f"{audit_path}/outcomes")
+    outcomes = spark.read.parquet(f"{audit_path}/outcomes")
+    B.append_bronze(L.inserted_rows(staged, outcomes, stored, loaded_at), bronze_path)
     return L.load_audit(pages, outcomes)
 
 
