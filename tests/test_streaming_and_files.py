@@ -10,7 +10,7 @@ from tests.conftest import page, pages_df, raw_df, snapshot, study
 from trialframe.operators import changes as C
 from trialframe.operators import snapshots as H
 from trialframe.plans import landing
-from trialframe.plans.build import build_layers
+from trialframe.plans.build import build_layers, latest_build, read_layer
 from trialframe.sources import bronze as B
 from trialframe.sources.page_files import land_pages, read_landed_pages
 from trialframe.sources.tables import raw_pages, raw_studies
@@ -116,11 +116,14 @@ def test_unchanged_when_equal_as_json(spark):
 def test_build_twice_gives_same_tables(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     first = {r["table_name"]: r["rows"] for r in build_layers(spark, folder, folder, scratch, loaded_at=LOADED).collect()}
-    snapshot_rows = B.read_bronze(spark, f"{scratch}/raw_studies").count()
-    silver_first = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/silver_studies").collect())
+    first_build = latest_build(spark, scratch)
+    appended = B.read_bronze(spark, f"{scratch}/raw_studies").count()
+    silver_first = sorted(tuple(r) for r in read_layer(spark, scratch, "silver_studies").collect())
     second = {r["table_name"]: r["rows"] for r in build_layers(spark, folder, folder, scratch, loaded_at=LOADED).collect()}
+    assert latest_build(spark, scratch) != first_build
     assert first == second and len(first) == 16
-    assert B.read_bronze(spark, f"{scratch}/raw_studies").count() == snapshot_rows
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/silver_studies").collect()) == silver_first
+    assert B.read_bronze(spark, f"{scratch}/raw_studies").count() == appended
+    assert sorted(tuple(r) for r in read_layer(spark, scratch, "silver_studies").collect()) == silver_first
+    assert sorted(tuple(r) for r in read_layer(spark, scratch, "silver_studies", first_build).collect()) == silver_first
     current = H.current_studies(B.read_bronze(spark, f"{scratch}/raw_studies", raw_studies(spark, folder)))
     assert first["current_studies"] == current.count()

@@ -70,7 +70,7 @@ def fit_termination_risk(docs: DataFrame, model_path: str) -> tuple[PipelineMode
     features = risk_features(docs).cache()
     train = features.where(F.col("label").isNotNull() & ~F.col("held_out"))
     model = risk_pipeline().fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     held = features.where(F.col("label").isNotNull() & F.col("held_out"))
     scored = model.transform(held)
     labels = {r["label"] for r in held.select("label").distinct().collect()}
@@ -89,7 +89,5 @@ def termination_risk(docs: DataFrame, model_path: str) -> DataFrame:
     """Scores for every current study; the model and its held-out AUC are written beside ``model_path``."""
     model, features, auc = fit_termination_risk(docs, model_path)
     spark = docs.sparkSession
-    spark.createDataFrame([(json.dumps({"held_out_auc": auc}),)], "metrics string").write.mode("overwrite").text(
-        f"{model_path}_metrics"
-    )
+    spark.createDataFrame([(json.dumps({"held_out_auc": auc}),)], "metrics string").write.text(f"{model_path}_metrics")
     return score(model, features)

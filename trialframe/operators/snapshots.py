@@ -52,13 +52,12 @@ def current_studies(raw: DataFrame) -> DataFrame:
     return current_rows(raw).select("nct_id", "record_id", "ingestion_run_id", "source_updated_at", "update_date")
 
 
-def pruned_document(payload: Column, modules: list[str], top_level: list[str] = ()) -> Column:
-    """The payload reduced to the named protocolSection modules and top-level keys.
+def pruned_document(doc: Column, modules: list[str], top_level: list[str] = ()) -> Column:
+    """A parsed document reduced to the named protocolSection modules and top-level keys.
 
     A module that is absent, or sits in a payload that does not parse,
     becomes JSON null, which every accessor reads the same way as absent.
     """
-    doc = J.parse(payload)
     if not modules and not top_level:
         return F.parse_json(F.lit("{}"))
     section = F.struct(*[J.at(doc, f"$.protocolSection.{m}").alias(m) for m in modules]) if modules else F.lit(None)
@@ -77,7 +76,8 @@ def current_documents(raw: DataFrame, modules: list[str] | None = None, top_leve
     """
     if modules is None:
         return current_rows(raw, with_payload=True).withColumn("doc", J.parse(F.col("source_payload")))
-    pruned = raw.withColumn("doc", pruned_document(F.col("source_payload"), modules, list(top_level)))
+    parsed = raw.withColumn("parsed", J.parse(F.col("source_payload")))
+    pruned = parsed.withColumn("doc", pruned_document(F.col("parsed"), modules, list(top_level)))
     return current_rows(pruned, extra=["doc"])
 
 
@@ -111,9 +111,9 @@ def freshness(raw: DataFrame, as_of: dt.datetime, max_age_days: int) -> DataFram
 
 def check_bronze(raw: DataFrame) -> DataFrame:
     """Violations of the raw table's declared constraints, one row per rule."""
-    doc = J.parse(F.col("source_payload"))
+    doc = F.col("doc")
     payload_id = J.string_at(doc, "$.protocolSection.identificationModule.nctId")
-    singles = raw.agg(
+    singles = raw.withColumn("doc", J.parse(F.col("source_payload"))).agg(
         F.count_if(F.col("record_id").isNull()).alias("record_id_not_null"),
         F.count_if(F.col("nct_id").isNull()).alias("nct_id_not_null"),
         F.count_if(F.col("source_payload").isNull()).alias("payload_not_null"),

@@ -1,16 +1,17 @@
-"""Repeatable full build: load landed pages into the raw table, then rebuild every table from it.
+"""Repeatable full build: load landed pages into the raw table, then build every table from it.
 
 The current documents (one per study, pruned to the modules the tables
 read) are written once to a working table, and the cleaned and analytic
 tables are all read from that table, so the raw table is aggregated once
 per build rather than once per output.
-Every output is overwritten, so the same inputs always give the same tables;
-the second load of the same pages inserts nothing.
+Builds are immutable folders published by id, so the same inputs always give
+the same tables and the second load of the same pages inserts nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,23 @@ from pyspark.sql import functions as F
 from trialframe.operators import gold as G
 from trialframe.operators import silver as S
 from trialframe.operators import snapshots as H
+from trialframe.operators.landing import format_run_id
 from trialframe.plans.load import load_pages
 from trialframe.session import prepare
 from trialframe.sources import bronze as B
 from trialframe.sources.tables import raw_pages, raw_studies
 
 AS_OF = dt.date(2026, 12, 1)
+# The protocolSection modules the cleaned and analytic tables read.
+MODULES = [
+    "identificationModule",
+    "statusModule",
+    "sponsorCollaboratorsModule",
+    "conditionsModule",
+    "designModule",
+    "armsInterventionsModule",
+    "contactsLocationsModule",
+]
 
 
 def _tables(docs: DataFrame) -> dict[str, DataFrame]:
@@ -55,38 +67,50 @@ def build_layers(
     run_ids: list[str] | None = None,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load pages (all runs, or ``run_ids``) and overwrite the cleaned and analytic tables.
+    """Load pages (all runs, or ``run_ids``), then build every cleaned and analytic table.
 
     The raw table is ``raw_studies`` in ``raw_folder`` (read-only) together
     with the rows this build and earlier builds appended under
-    ``<output_root>/raw_studies``. Returns one row per written table:
-    table_name, rows.
+    ``<output_root>/raw_studies``. Each build writes its tables to a new
+    folder ``<output_root>/builds/build=<id>/<table>`` and then publishes its
+    id in ``<output_root>/published``; readers use :func:`read_layer`, which
+    follows the newest published build, so a build replaces the earlier
+    contents without deleting or rewriting anything. Returns one row per
+    written table: table_name, rows.
     """
     prepare(spark)
     root = output_root.rstrip("/")
+    started = dt.datetime.now(dt.timezone.utc)
+    build_id = f"{format_run_id(started)}-{uuid.uuid4().hex[:8]}"
+    out = f"{root}/builds/build={build_id}"
     bronze = f"{root}/raw_studies"
     prior = raw_studies(spark, raw_folder)
     pages = raw_pages(spark, pages_folder)
     if run_ids is not None:
         pages = pages.where(F.col("run_id").isin(run_ids))
-    load_pages(spark, pages, bronze, f"{root}/_work/outcomes", loaded_at, prior=prior)
-
-    modules = [
-        "identificationModule",
-        "statusModule",
-        "sponsorCollaboratorsModule",
-        "conditionsModule",
-        "designModule",
-        "armsInterventionsModule",
-        "contactsLocationsModule",
-    ]
-    current = H.current_documents(B.read_bronze(spark, bronze, prior), modules, ["hasResults"])
-    current.write.mode("overwrite").parquet(f"{root}/_work/current_documents")
-    docs = spark.read.parquet(f"{root}/_work/current_documents")
+    load_pages(spark, pages, bronze, f"{root}/loads", loaded_at, prior=prior)
+
+    current = H.current_documents(B.read_bronze(spark, bronze, prior), MODULES, ["hasResults"])
+    current.write.parquet(f"{out}/_current_documents")
+    docs = spark.read.parquet(f"{out}/_current_documents")
 
     written = []
     for name, table in _tables(docs).items():
-        path = f"{root}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        written.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(written, "table_name string, rows bigint")
+        table.write.parquet(f"{out}/{name}")
+        written.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    summary = spark.createDataFrame(written, "table_name string, rows bigint")
+    summary.write.parquet(f"{out}/_tables")
+    published = spark.createDataFrame([(build_id, started.replace(tzinfo=None))], "build_id string, built_at timestamp")
+    published.write.mode("append").parquet(f"{root}/published")
+    return spark.read.parquet(f"{out}/_tables")
+
+
+def latest_build(spark: SparkSession, output_root: str) -> str:
+    """Id of the newest published build under ``output_root``."""
+    return spark.read.parquet(f"{output_root.rstrip('/')}/published").agg(F.max("build_id")).first()[0]
+
+
+def read_layer(spark: SparkSession, output_root: str, table_name: str, build_id: str | None = None) -> DataFrame:
+    """A table of the newest published build (or of ``build_id``)."""
+    build = build_id or latest_build(spark, output_root)
+    return spark.read.parquet(f"{output_root.rstrip('/')}/builds/build={build}/{table_name}")

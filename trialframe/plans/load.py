@@ -1,16 +1,17 @@
 """The load job: landed pages -> new rows of the raw snapshot table, with an audit.
 
 One call loads every run present in the pages as one write job, so a
-failure leaves no row of any of them. The pages are parsed once into a
-staged table of studies (``<audit_path>/studies``); outcomes are written
-next (``<audit_path>/outcomes``): the raw table changes during the load, and
-every later step (ids, rows, audit) must see the outcomes as they were
-decided.
+failure leaves no row of any of them. Each load works in a new folder
+``<audit_path>/load-<id>``: the pages are parsed once into a staged table of
+studies (``studies``), and outcomes are written next (``outcomes``): the raw
+table changes during the load, and every later step (ids, rows, audit) must
+see the outcomes as they were decided. Nothing existing is overwritten.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ def now_utc() -> dt.datetime:
 
 def decide_outcomes(spark: SparkSession, pages: DataFrame, stored: DataFrame, audit_path: str) -> DataFrame:
     """Write each landed study's outcome to ``audit_path`` and read it back."""
-    L.load_outcomes(L.study_keys(pages), stored).write.mode("overwrite").parquet(audit_path)
+    L.load_outcomes(L.study_keys(pages), stored).write.parquet(audit_path)
     return spark.read.parquet(audit_path)
 
 
@@ -47,11 +48,12 @@ def load_pages(
     B.create_bronze(spark, bronze_path)
     stored = B.read_bronze(spark, bronze_path, prior)
     # Parse the pages once: stage their studies, then decide and write from the staged table.
-    L.staged_studies(pages).write.mode("overwrite").parquet(f"{audit_path}/studies")
-    staged = spark.read.parquet(f"{audit_path}/studies")
+    stage = f"{audit_path.rstrip('/')}/load-{uuid.uuid4().hex[:12]}"
+    L.staged_studies(pages).write.parquet(f"{stage}/studies")
+    staged = spark.read.parquet(f"{stage}/studies")
     keys = staged.select("run_id", "page_id", "position", "nct_id", "source_updated_at", "kept")
-    L.load_outcomes(keys, stored).write.mode("overwrite").parquet(f"{audit_path}/outcomes")
-    outcomes = spark.read.parquet(f"{audit_path}/outcomes")
+    L.load_outcomes(keys, stored).write.parquet(f"{stage}/outcomes")
+    outcomes = spark.read.parquet(f"{stage}/outcomes")
     B.append_bronze(L.inserted_rows(staged, outcomes, stored, loaded_at), bronze_path)
     return L.load_audit(pages, outcomes)
 

@@ -7,17 +7,20 @@ so a study already stored for its run is never written twice: replaying a
 batch after a failure, or restarting the query, adds nothing twice.
 
 Beside the raw table the loader keeps, per micro-batch, folders keyed by the
-batch id, each written whole or not at all and overwritten on replay:
-
-* ``pages/epoch=N``: one row per page seen, with its study counts, for the
-  running audit (repeated pages are counted once when read);
-* ``current/version=N+1``: the current-studies table after batch N, merged
-  from the previous version and the rows appended since it.
+batch id. Every attempt writes a new ``attempt=<id>`` folder, whole or not at
+all, and nothing is overwritten; a replayed batch writes the same content
+again:
+
+* ``pages/epoch=N/attempt=<id>``: one row per page seen, with its study
+  counts, for the running audit (repeated pages are counted once when read);
+* ``current/version=N+1/attempt=<id>``: the current-studies table after
+  batch N, merged from the previous version and the rows appended since it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,18 +47,38 @@ def page_stream(
     return reader.parquet(source)
 
 
-def _versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers N of the complete ``<prefix>=N`` folders under ``root``."""
+def _subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of the ``<prefix>=...`` folders directly under ``root``."""
     if not B.path_exists(spark, root):
         return []
     fs, path = B._fs_path(spark, root)
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            if B.path_exists(spark, f"{root}/{name}/_SUCCESS"):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    return sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(path)
+        if status.isDirectory() and status.getPath().getName().startswith(prefix + "=")
+    )
+
+
+def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt under ``folder`` whose write finished, if any."""
+    for name in _subfolders(spark, folder, "attempt"):
+        if B.path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Complete versions under ``root``: version number -> folder of a finished attempt."""
+    found = {}
+    for name in _subfolders(spark, root, "version"):
+        attempt = _complete_attempt(spark, f"{root}/{name}")
+        if attempt:
+            found[int(name.split("=", 1)[1])] = attempt
+    return found
+
+
+def _attempt() -> str:
+    return f"attempt={uuid.uuid4().hex[:12]}"
 
 
 class StreamingLoader:
@@ -94,10 +117,12 @@ class StreamingLoader:
     def start_mark(self) -> int:
         """Largest record id stored before the stream first ran; recorded once."""
         mark_path = f"{self.state_root}/start_mark"
-        if not B.path_exists(self.spark, f"{mark_path}/_SUCCESS"):
+        done = _complete_attempt(self.spark, mark_path)
+        if done is None:
             base = self.stored().agg(F.max("record_id")).first()[0] or 0
-            self.spark.createDataFrame([(int(base),)], "record_id bigint").write.mode("overwrite").parquet(mark_path)
-        return self.spark.read.parquet(mark_path).first()["record_id"]
+            done = f"{mark_path}/{_attempt()}"
+            self.spark.createDataFrame([(int(base),)], "record_id bigint").write.parquet(done)
+        return self.spark.read.parquet(done).first()["record_id"]
 
     def load_batch(self, batch: DataFrame, epoch: int, loaded_at: dt.datetime | None = None) -> None:
         batch = batch.persist()
@@ -125,14 +150,15 @@ class StreamingLoader:
             F.count_if("kept").alias("kept"),
         )
         pages = summary.join(keys, "page_id", "left").na.fill(0, ["found", "missing_id", "kept"])
-        pages.write.mode("overwrite").parquet(f"{self.state_root}/pages/epoch={epoch}")
+        pages.write.parquet(f"{self.state_root}/pages/epoch={epoch}/{_attempt()}")
 
     def _merge_current(self, epoch: int) -> None:
         root = f"{self.state_root}/current"
         stored = self.stored()
-        earlier = [v for v in _versions(self.spark, root, "version") if v <= epoch]
+        versions = _versions(self.spark, root)
+        earlier = sorted(v for v in versions if v <= epoch)
         if earlier:
-            previous = self.spark.read.parquet(f"{root}/version={earlier[-1]}")
+            previous = self.spark.read.parquet(versions[earlier[-1]])
             through = previous.agg(F.max("merged_through")).first()[0]
             base = previous.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at")
             fresh = stored.where(F.col("record_id") > through)
@@ -146,7 +172,7 @@ class StreamingLoader:
         merged = H.current_rows(candidates).select(
             "nct_id", "record_id", "ingestion_run_id", "source_updated_at", F.lit(newest).cast("bigint").alias("merged_through")
         )
-        merged.write.mode("overwrite").parquet(f"{root}/version={epoch + 1}")
+        merged.write.parquet(f"{root}/version={epoch + 1}/{_attempt()}")
 
     def run(self, source: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Process every page file available now, then stop."""
@@ -166,15 +192,14 @@ class StreamingLoader:
         return self.stored().where(F.col("record_id") > mark)
 
     def current_table(self) -> DataFrame:
-        root = f"{self.state_root}/current"
-        versions = _versions(self.spark, root, "version")
+        versions = _versions(self.spark, f"{self.state_root}/current")
         if not versions:
             raise RuntimeError("no micro-batch has been merged yet")
-        return self.spark.read.parquet(f"{root}/version={versions[-1]}").select(*CURRENT_COLUMNS)
+        return self.spark.read.parquet(versions[max(versions)]).select(*CURRENT_COLUMNS)
 
     def run_audit(self) -> DataFrame:
         """Per run: load_bronze's audit figures over every page this stream has seen."""
-        pages = self.spark.read.parquet(f"{self.state_root}/pages").drop("epoch").dropDuplicates(["page_id"])
+        pages = self.spark.read.parquet(f"{self.state_root}/pages").drop("epoch", "attempt").dropDuplicates(["page_id"])
         per_run = pages.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("pages"),
             F.count_if("rejected").alias("rejected_pages"),
