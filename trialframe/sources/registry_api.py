@@ -27,7 +27,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from trialframe.sources.tables import RAW_PAGES_SCHEMA
 
-DEFAULT_BASE_URL = "https://clinicaltrials.gov/api/v2/studies"
 # Statuses worth retrying: rate limiting and transient server errors.
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
@@ -78,7 +77,7 @@ class RegistryReader(DataSourceReader):
     def __init__(self, options: dict):
         self.terms = json.loads(options["terms"])
         self.run_id = options["run_id"]
-        self.base_url = options.get("base_url", DEFAULT_BASE_URL)
+        self.base_url = options["base_url"]
         self.transport = options.get("transport", "trialframe.sources.registry_api:http_transport")
         self.config = json.loads(options.get("transport_config", "{}"))
         self.retries = int(options.get("retries", 3))
@@ -113,7 +112,7 @@ class RegistryReader(DataSourceReader):
 
 
 class RegistryDataSource(DataSource):
-    """``spark.read.format("trial_registry")`` with options ``terms`` (JSON) and ``run_id``."""
+    """``spark.read.format("trial_registry")`` with options ``terms`` (JSON), ``run_id`` and ``base_url``."""
 
     @classmethod
     def name(cls) -> str:
@@ -130,11 +129,15 @@ def fetch_registry_pages(
     spark: SparkSession,
     search_terms: DataFrame,
     run_id: str,
-    base_url: str = DEFAULT_BASE_URL,
+    base_url: str,
     transport: str | None = None,
     transport_config: dict | None = None,
 ) -> DataFrame:
-    """Landed page rows for every active search term (a small, fixed list read once)."""
+    """Landed page rows for every active search term (a small, fixed list read once).
+
+    ``base_url`` is the studies endpoint of the registry's API; requests add
+    ``query.<field>``, ``pageSize``, ``format`` and ``pageToken``.
+    """
     terms = [
         {"term_id": int(r["term_id"]), "term": r["term"], "field": r["field"], "page_size": int(r["page_size"])}
         for r in search_terms.where(F.col("active")).orderBy("term_id").collect()
