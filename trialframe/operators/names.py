@@ -9,7 +9,7 @@ an aggregation, so no pair of names is ever compared directly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import json as J
@@ -39,24 +39,18 @@ def sponsor_name_clusters(docs: DataFrame) -> DataFrame:
         .withColumn("cluster_key", organisation_key(F.col("name")))
         .where(F.col("cluster_key").isNotNull())
     )
-    # One row per (organisation, spelling of the organisation itself): small per key.
-    org_spellings = (
-        spellings.groupBy("cluster_key", organisation_spelling(F.col("name")).alias("spelling"))
-        .agg(F.sum("mentions").alias("spelling_mentions"))
+    # Canonical name: the organisation spelling (site number dropped) with the most mentions.
+    org_spellings = spellings.groupBy("cluster_key", organisation_spelling(F.col("name")).alias("spelling")).agg(
+        F.sum("mentions").alias("spelling_mentions")
     )
-    best = Window.partitionBy("cluster_key").orderBy(F.col("spelling_mentions").desc(), F.col("spelling").asc())
-    canonical = (
-        org_spellings.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") == 1)
-        .select("cluster_key", F.col("spelling").alias("canonical_name"))
-    )
-    per_key = Window.partitionBy("cluster_key")
-    ranked = spellings.join(canonical, "cluster_key").withColumns(
-        {
-            "variants": F.count(F.lit(1)).over(per_key),
-            "organisation_mentions": F.sum("mentions").over(per_key),
-        }
+    per_key = org_spellings.groupBy("cluster_key").agg(F.max("spelling_mentions").alias("top_mentions"))
+    # Among spellings tied on mentions, the smallest in binary order.
+    tied = org_spellings.join(per_key, "cluster_key").where(F.col("spelling_mentions") == F.col("top_mentions"))
+    canonical = tied.groupBy("cluster_key").agg(F.min("spelling").alias("canonical_name"))
+    totals = spellings.groupBy("cluster_key").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("mentions").alias("organisation_mentions")
     )
+    ranked = spellings.join(canonical, "cluster_key").join(totals, "cluster_key")
     return ranked.select(
         "name",
         "canonical_name",
