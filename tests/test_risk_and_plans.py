@@ -6,7 +6,6 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from trialframe.operators import gold as G
 from trialframe.operators import landing as L
 from trialframe.operators import risk as RK
 from trialframe.operators import snapshots as H

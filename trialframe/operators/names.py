@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions import json as J
 from trialframe.functions.names import organisation_key, organisation_spelling
 from trialframe.functions.text import clean_text
 from trialframe.operators import silver as S

@@ -21,7 +21,8 @@ BRONZE_COLUMNS = [
 ]
 
 
-def _fs_path(spark: SparkSession, path: str):
+def filesystem_path(spark: SparkSession, path: str):
+    """The Hadoop filesystem and path object for ``path`` (any scheme the cluster supports)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -29,7 +30,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _fs_path(spark, path)
+    fs, hadoop_path = filesystem_path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 

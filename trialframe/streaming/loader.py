@@ -51,7 +51,7 @@ def _subfolders(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of the ``<prefix>=...`` folders directly under ``root``."""
     if not B.path_exists(spark, root):
         return []
-    fs, path = B._fs_path(spark, root)
+    fs, path = B.filesystem_path(spark, root)
     return sorted(
         status.getPath().getName()
         for status in fs.listStatus(path)
