@@ -179,3 +179,10 @@ def test_page_ids_stay_text(spark):
     rows = [page("000123", {"studies": [{}]})]
     got = P.scan_pages(pages_df(spark, rows)).select(F.col("page_id")).first()[0]
     assert got == "000123"
+
+
+def test_profiles_read_the_last_of_a_repeated_key(spark):
+    body = '{"studies": [{"hasResults": null, "hasResults": true, "protocolSection": {}}]}'
+    rows = N.describe_study(pages_df(spark, [page("p1", body)])).collect()
+    got = {(r["level"], r["key"], r["kind"]): r["studies"] for r in rows}
+    assert got == {("study", "hasResults", "boolean"): 1, ("study", "protocolSection", "object"): 1}

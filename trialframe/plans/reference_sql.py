@@ -506,6 +506,74 @@ SELECT start_year, lead_sponsor_class, studies,
   studies - lag(studies) OVER (PARTITION BY lead_sponsor_class ORDER BY start_year) AS change
 FROM counts"""
 
+def _kind(value: str) -> str:
+    return (
+        f"CASE json_type({value}) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string' "
+        f"WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'BOOLEAN' THEN 'boolean' "
+        f"WHEN 'NULL' THEN 'null' ELSE 'float' END"
+    )
+
+
+def _size(value: str) -> str:
+    return (
+        f"CASE json_type({value}) WHEN 'OBJECT' THEN len(json_keys({value})) "
+        f"WHEN 'ARRAY' THEN json_array_length({value}) END"
+    )
+
+
+def _entries(name: str, source: str, doc: str, keys: str) -> str:
+    """(keys..., key, v) for each key of the object ``doc`` in ``source``."""
+    return f"""
+{name} AS (
+  SELECT DISTINCT {keys}, k AS key, json_extract({doc}, '$."' || replace(k, '"', '\\"') || '"') AS v
+  FROM (SELECT *, unnest(json_keys({doc})) AS k FROM {source} WHERE json_type({doc}) = 'OBJECT'))"""
+
+
+DESCRIBE_ENVELOPE = f"""WITH {PAGES},
+usable AS (SELECT page_id, doc FROM checked WHERE reason IS NULL),{_entries('entries', 'usable', 'doc', 'page_id')}
+SELECT key, {_kind('v')} AS kind, count(*)::BIGINT AS pages, min({_size('v')})::BIGINT AS min_size,
+  max({_size('v')})::BIGINT AS max_size
+FROM entries GROUP BY 1, 2"""
+
+_SELECTED = (
+    "('identificationModule', 'statusModule', 'sponsorCollaboratorsModule', 'conditionsModule', "
+    "'designModule', 'armsInterventionsModule', 'contactsLocationsModule')"
+)
+
+DESCRIBE_MODULE_FIELDS = f"""WITH {PAGES},
+sections AS (SELECT page_id, position, json_extract(s, '$.protocolSection') AS ps FROM studies),{_entries('modules', 'sections', 'ps', 'page_id, position')},
+chosen AS (SELECT page_id, position, key AS module, v AS body FROM modules WHERE key IN {_SELECTED}),{_entries('fields', 'chosen', 'body', 'page_id, position, module')}
+SELECT module, key AS field, {_kind('v')} AS kind, count(*)::BIGINT AS studies, min({_size('v')})::BIGINT AS min_size,
+  max({_size('v')})::BIGINT AS max_size
+FROM fields GROUP BY 1, 2, 3"""
+
+MODULE_AVAILABILITY = f"""WITH {PAGES},
+names AS (SELECT unnest([{_SELECTED[1:-1]}]) AS module),
+flags AS (
+  SELECT n.module, coalesce(json_type(s.s, '$.protocolSection."' || n.module || '"') = 'OBJECT'
+    AND len(json_keys(json_extract(s.s, '$.protocolSection."' || n.module || '"'))) > 0, false) AS available
+  FROM studies s, names n)
+SELECT module, count(*) FILTER (WHERE available)::BIGINT AS available,
+  count(*) FILTER (WHERE NOT available)::BIGINT AS unavailable
+FROM flags GROUP BY 1"""
+
+STAMP_RUN = f"""WITH {PAGES}
+SELECT page_id, position::INTEGER AS position, '20261201T050607Z' AS ingestion_run_id,
+  TIMESTAMP '2026-12-01 05:06:07' AS extracted_at
+FROM keyed"""
+
+CONDITIONS_KEYWORDS = f"""WITH {PAGES}
+SELECT page_id, position::INTEGER AS position, nct_id,
+  coalesce(list_transform(list_filter(
+    CASE WHEN json_type(s, '{PS}.conditionsModule.conditions') = 'ARRAY'
+      THEN json_extract(s, '{PS}.conditionsModule.conditions[*]') END,
+    lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$')), []) AS conditions,
+  coalesce(list_transform(list_filter(
+    CASE WHEN json_type(s, '{PS}.conditionsModule.keywords') = 'ARRAY'
+      THEN json_extract(s, '{PS}.conditionsModule.keywords[*]') END,
+    lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$')), []) AS keywords
+FROM keyed"""
+
 # Query name -> reference SQL, for the jobs checked against DuckDB.
 REFERENCE_SQL = {
     "current_studies": CURRENT_STUDIES,
@@ -561,4 +629,9 @@ REFERENCE_SQL = {
     "imaging_trends": IMAGING_TRENDS,
     "site_footprint": SITE_FOOTPRINT,
     "sponsor_class_trends": SPONSOR_CLASS_TRENDS,
+    "describe_envelope": DESCRIBE_ENVELOPE,
+    "describe_module_fields": DESCRIBE_MODULE_FIELDS,
+    "module_availability": MODULE_AVAILABILITY,
+    "stamp_run": STAMP_RUN,
+    "conditions_keywords": CONDITIONS_KEYWORDS,
 }
