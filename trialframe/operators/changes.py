@@ -60,7 +60,7 @@ def upsert_current_studies(pages: DataFrame, raw: DataFrame) -> DataFrame:
     'kept' otherwise (ids absent from the pages included).
     """
     keys = L.study_keys(pages)
-    outcomes = L.load_outcomes(keys, raw)
+    outcomes = L.load_outcomes(keys, raw, L.landing_runs(pages))
     inserted = outcomes.where(F.col("outcome") == "inserted").select("run_id", "nct_id", "page_id", "position")
     with_ids = L.assign_record_id(inserted, raw)
     details = keys.select("page_id", "position", "source_updated_at").join(

@@ -61,15 +61,25 @@ def dedupe_in_run(keys: DataFrame) -> DataFrame:
     return grouped.select("run_id", "nct_id", "first.page_id", "first.position", "copies")
 
 
-def stored_keys(stored: DataFrame) -> DataFrame:
-    """Distinct (run_id, nct_id) pairs of the raw snapshot table."""
+def stored_keys(stored: DataFrame, runs: list[str] | None = None) -> DataFrame:
+    """Distinct (run_id, nct_id) pairs of the raw snapshot table, only of ``runs`` when given.
+
+    Only a stored row of the same run conflicts with a landed study, so
+    naming the landing's runs lets the read prune to those run partitions.
+    """
+    if runs is not None:
+        stored = stored.where(F.col("ingestion_run_id").isin(runs))
     return stored.select(F.col("ingestion_run_id").alias("run_id"), "nct_id").distinct()
 
 
-def skip_loaded(survivors: DataFrame, stored: DataFrame) -> DataFrame:
+def landing_runs(pages: DataFrame) -> list[str]:
+    """Distinct run ids of landed pages: one per landing run, read from the run_id column alone."""
+    return sorted(row["run_id"] for row in pages.select("run_id").distinct().collect())
+
+
+def skip_loaded(survivors: DataFrame, stored: DataFrame, runs: list[str] | None = None) -> DataFrame:
     """Drop survivors whose (nct_id, run) is already stored; other runs never conflict."""
-    stored_pairs = stored.select(F.col("ingestion_run_id").alias("run_id"), "nct_id")
-    return survivors.join(stored_pairs, ["run_id", "nct_id"], "left_anti").select(
+    return survivors.join(stored_keys(stored, runs), ["run_id", "nct_id"], "left_anti").select(
         "run_id", "nct_id", "page_id", "position"
     )
 
@@ -90,11 +100,11 @@ def stamp_run(studies: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     )
 
 
-def load_outcomes(keys: DataFrame, stored: DataFrame) -> DataFrame:
+def load_outcomes(keys: DataFrame, stored: DataFrame, runs: list[str] | None = None) -> DataFrame:
     """Label each landed study 'inserted', 'duplicate' or 'missing_id'.
 
     Missing ids are split off before the joins so they never pile up on one
-    null join key.
+    null join key. ``runs`` (the landing's run ids) prunes the stored side.
     """
     missing = keys.where(~F.col("kept")).select(
         "run_id", "page_id", "position", F.lit(None).cast("string").alias("nct_id"), F.lit("missing_id").alias("outcome")
@@ -104,7 +114,7 @@ def load_outcomes(keys: DataFrame, stored: DataFrame) -> DataFrame:
     )
     kept = keys.where("kept").join(firsts, ["run_id", "nct_id"])
     is_first = (F.col("page_id") == F.col("first_page")) & (F.col("position") == F.col("first_position"))
-    pairs = stored_keys(stored)
+    pairs = stored_keys(stored, runs)
     already = kept.join(pairs, ["run_id", "nct_id"], "left_semi").withColumn("outcome", F.lit("duplicate"))
     fresh = kept.join(pairs, ["run_id", "nct_id"], "left_anti").withColumn(
         "outcome", F.when(is_first, "inserted").otherwise("duplicate")

@@ -57,13 +57,15 @@ def dedupe_in_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skip_loaded(spark: SparkSession, folder: str) -> DataFrame:
-    survivors = L.dedupe_in_run(L.study_keys(_pages(spark, folder)))
-    return L.skip_loaded(survivors, raw_studies(spark, folder))
+    pages = _pages(spark, folder)
+    survivors = L.dedupe_in_run(L.study_keys(pages))
+    return L.skip_loaded(survivors, raw_studies(spark, folder), L.landing_runs(pages))
 
 
 def assign_record_id(spark: SparkSession, folder: str) -> DataFrame:
     stored = raw_studies(spark, folder)
-    rows = L.skip_loaded(L.dedupe_in_run(L.study_keys(_pages(spark, folder))), stored)
+    pages = _pages(spark, folder)
+    rows = L.skip_loaded(L.dedupe_in_run(L.study_keys(pages)), stored, L.landing_runs(pages))
     return L.assign_record_id(rows, stored).select("run_id", "nct_id", "record_id")
 
 

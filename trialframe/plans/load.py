@@ -25,7 +25,7 @@ def now_utc() -> dt.datetime:
 
 def decide_outcomes(spark: SparkSession, pages: DataFrame, stored: DataFrame, audit_path: str) -> DataFrame:
     """Write each landed study's outcome to ``audit_path`` and read it back."""
-    L.load_outcomes(L.study_keys(pages), stored).write.parquet(audit_path)
+    L.load_outcomes(L.study_keys(pages), stored, L.landing_runs(pages)).write.parquet(audit_path)
     return spark.read.parquet(audit_path)
 
 
@@ -52,7 +52,7 @@ def load_pages(
     L.staged_studies(pages).write.parquet(f"{stage}/studies")
     staged = spark.read.parquet(f"{stage}/studies")
     keys = staged.select("run_id", "page_id", "position", "nct_id", "source_updated_at", "kept")
-    L.load_outcomes(keys, stored).write.parquet(f"{stage}/outcomes")
+    L.load_outcomes(keys, stored, L.landing_runs(pages)).write.parquet(f"{stage}/outcomes")
     outcomes = spark.read.parquet(f"{stage}/outcomes")
     B.append_bronze(L.inserted_rows(staged, outcomes, stored, loaded_at), bronze_path)
     return L.load_audit(pages, outcomes)
