@@ -17,12 +17,17 @@ from trialframe.sources import pages as P
 
 
 def stored_digests(raw: DataFrame) -> DataFrame:
-    """Current stored row per id with the digest of its payload."""
-    current = H.current_rows(raw, with_payload=True)
+    """Current stored row per id with the digest of its payload.
+
+    Every snapshot is hashed map-side, so the winner selection shuffles a
+    64-character digest instead of the payload.
+    """
+    hashed = raw.withColumn("digest", J.content_hash(J.parse(F.col("source_payload"))))
+    current = H.current_rows(hashed, extra=["digest"])
     return current.select(
         "nct_id",
         F.col("record_id").alias("stored_record_id"),
-        J.content_hash(J.parse(F.col("source_payload"))).alias("stored_digest"),
+        F.col("digest").alias("stored_digest"),
     )
 
 
