@@ -19,8 +19,9 @@ from trialframe.operators import silver as S
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1/accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
-# Items the heavy-hitter sketch tracks; its count error is below 3.5 / this of the total.
-HEAVY_HITTER_TRACKED = 10_000
+# Items the heavy-hitter sketch tracks; its count error is below 3.5 / this of the total,
+# far inside the gap between the 0.9% floor and the 1% target.
+HEAVY_HITTER_TRACKED = 100_000
 HEAVY_HITTER_SHARE = 0.01
 # Reported sponsors must clear this share: between the 0.9% floor and the 1% target.
 HEAVY_HITTER_CUTOFF = 0.0095
