@@ -15,6 +15,7 @@ from trialframe.sources.tables import raw_studies
 
 
 def check_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of the raw table's declared constraints, one row per rule."""
     prepare(spark)
     return H.check_bronze(raw_studies(spark, folder))
 
@@ -25,35 +26,42 @@ def freshness(
     as_of: dt.datetime = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc),
     max_age_days: int = 30,
 ) -> DataFrame:
+    """Per load run: rows, load time, newest source update, age in days and pass/fail against ``max_age_days``."""
     prepare(spark)
     return H.freshness(raw_studies(spark, folder), as_of, max_age_days)
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often stored studies move between statuses from one snapshot to the next."""
     prepare(spark)
     return H.status_transitions(raw_studies(spark, folder))
 
 
 def update_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored study: distinct update dates, first and last, and the mean gap."""
     prepare(spark)
     return H.update_cadence(raw_studies(spark, folder))
 
 
 def late_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots whose update date is older than one loaded before them for the same study."""
     prepare(spark)
     return H.late_snapshots(raw_studies(spark, folder))
 
 
 def redundant_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshots equal, as JSON, to the previous snapshot of the same study."""
     prepare(spark)
     return H.redundant_snapshots(raw_studies(spark, folder))
 
 
 def study_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct consecutive versions of each study, with when each was first and last seen."""
     prepare(spark)
     return H.study_versions(raw_studies(spark, folder))
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payload key path, the first run carrying it and how many rows carry it."""
     prepare(spark)
     return H.schema_drift(raw_studies(spark, folder))

@@ -33,6 +33,7 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct landed page: whether the body parses, is an object, and how many studies it holds."""
     return P.scan_pages(_pages(spark, folder))
 
 
@@ -45,24 +46,29 @@ def page_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unnest_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per study of a usable page: page, run, 1-based position and payload JSON."""
     return P.unnest_studies(_pages(spark, folder))
 
 
 def require_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed study with its id and whether the load can use it."""
     return L.require_id(L.study_keys(_pages(spark, folder)))
 
 
 def dedupe_in_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The first copy of every study id per landing run, with the run's copy count."""
     return L.dedupe_in_run(L.study_keys(_pages(spark, folder)))
 
 
 def skip_loaded(spark: SparkSession, folder: str) -> DataFrame:
+    """First copies whose (id, run) is not stored yet: what a load would insert."""
     pages = _pages(spark, folder)
     survivors = L.dedupe_in_run(L.study_keys(pages))
     return L.skip_loaded(survivors, raw_studies(spark, folder), L.landing_runs(pages))
 
 
 def assign_record_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Record ids for the studies a load would insert: above every stored one, in load order."""
     stored = raw_studies(spark, folder)
     pages = _pages(spark, folder)
     rows = L.skip_loaded(L.dedupe_in_run(L.study_keys(pages)), stored, L.landing_runs(pages))
@@ -70,6 +76,7 @@ def assign_record_id(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_run(spark: SparkSession, folder: str, loaded_at: dt.datetime = STAMP_TIME) -> DataFrame:
+    """Every landed study stamped with one load's run id (UTC time as compact text) and load time."""
     keys = L.study_keys(_pages(spark, folder)).select("page_id", "position")
     return L.stamp_run(keys, loaded_at).select("page_id", "position", "ingestion_run_id", "extracted_at")
 
@@ -95,74 +102,92 @@ def load_bronze(spark: SparkSession, folder: str, loaded_at: dt.datetime | None
 
 
 def count_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing run: usable pages and the studies they carry."""
     return R.count_studies(_pages(spark, folder))
 
 
 def first_study(spark: SparkSession, folder: str) -> DataFrame:
+    """The first study of every usable landed page."""
     return R.first_study(_pages(spark, folder))
 
 
 def limit_studies(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first ``n`` studies of every usable landed page."""
     return R.limit_studies(_pages(spark, folder), n)
 
 
 def study_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The id and update-date text the load promotes from each landed study."""
     return R.study_keys(_pages(spark, folder))
 
 
 def study_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, id, title and status of every landed study."""
     return R.study_headlines(_pages(spark, folder))
 
 
 def study_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve-field profile of every landed study."""
     return R.study_profile(_pages(spark, folder))
 
 
 def status_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Status and every date field of every landed study."""
     return R.status_dates(_pages(spark, folder))
 
 
 def sponsor_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead sponsor and first collaborator of every landed study."""
     return R.sponsor_detail(_pages(spark, folder))
 
 
 def conditions_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions and keywords of every landed study, in source order."""
     return R.conditions_keywords(_pages(spark, folder))
 
 
 def study_design(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole design module of every landed study as JSON, unknown fields included."""
     return R.study_design(_pages(spark, folder))
 
 
 def first_intervention(spark: SparkSession, folder: str) -> DataFrame:
+    """The first intervention of every landed study."""
     return R.first_intervention(_pages(spark, folder))
 
 
 def first_location(spark: SparkSession, folder: str) -> DataFrame:
+    """The first site of every landed study."""
     return R.first_location(_pages(spark, folder))
 
 
 def child_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of collaborators, conditions, keywords, interventions and sites per landed study."""
     return R.child_counts(_pages(spark, folder))
 
 
 def study_modules(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven modules the project reads, per landed study, as JSON ('{}' when absent)."""
     return R.study_modules(_pages(spark, folder))
 
 
 def describe_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level keys of usable landed pages: pages per key and kind, and size range."""
     return N.describe_envelope(_pages(spark, folder))
 
 
 def describe_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of every landed study and of its protocolSection: studies per key and kind, size range."""
     return N.describe_study(_pages(spark, folder))
 
 
 def describe_module_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the seven selected modules: studies per field and kind, size range."""
     return N.describe_module_fields(_pages(spark, folder))
 
 
 def module_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per selected module: landed studies that have it as a non-empty object, and the rest."""
     return N.module_availability(_pages(spark, folder))
 
 
