@@ -134,3 +134,14 @@ def test_stamp_run_formats_utc(spark):
     row = L.stamp_run(keys, instant).first()
     assert row["ingestion_run_id"] == "20261201T050607Z"
     assert L.format_run_id(dt.datetime(2026, 12, 1, 7, 6, 7, tzinfo=dt.timezone(dt.timedelta(hours=2)))) == "20261201T050607Z"
+
+
+def test_registered_table_sees_loaded_runs(spark, scratch):
+    bronze = f"{scratch}/bronze"
+    load_pages(spark, representative_pages(spark), bronze, f"{scratch}/out", LOADED)
+    B.register_bronze(spark, "snapshots_under_test", bronze)
+    rows = spark.sql(
+        "SELECT ingestion_run_id, count(*) AS n FROM snapshots_under_test GROUP BY ingestion_run_id"
+    ).collect()
+    assert [(r["ingestion_run_id"], r["n"]) for r in rows] == [("20261005T040007Z", 2)]
+    spark.sql("DROP TABLE snapshots_under_test")

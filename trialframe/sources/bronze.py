@@ -53,11 +53,28 @@ def read_bronze(spark: SparkSession, path: str, prior: DataFrame | None = None)
     return own if prior is None else prior.select(*BRONZE_COLUMNS).unionByName(own)
 
 
+def _sorted_for_lookup(rows: DataFrame) -> DataFrame:
+    """Rows sorted by run, then study id, inside each task: files of a run then keep ids in
+    order, so Parquet min/max statistics let a lookup of a few ids skip most row groups."""
+    return rows.select(*BRONZE_COLUMNS).sortWithinPartitions("ingestion_run_id", "nct_id")
+
+
 def append_bronze(rows: DataFrame, path: str) -> None:
     """Append rows in one write job: a failed job publishes none of them."""
-    rows.select(*BRONZE_COLUMNS).write.mode("append").partitionBy("ingestion_run_id").parquet(path)
+    _sorted_for_lookup(rows).write.mode("append").partitionBy("ingestion_run_id").parquet(path)
 
 
 def seed_bronze(spark: SparkSession, snapshots: DataFrame, path: str) -> None:
     """Create a run-partitioned copy of an existing snapshot table at ``path``."""
-    snapshots.select(*BRONZE_COLUMNS).write.mode("errorifexists").partitionBy("ingestion_run_id").parquet(path)
+    _sorted_for_lookup(snapshots).write.mode("errorifexists").partitionBy("ingestion_run_id").parquet(path)
+
+
+def register_bronze(spark: SparkSession, name: str, path: str) -> None:
+    """Expose the table at ``path`` to SQL as ``name`` and pick up every run partition on disk."""
+    create_bronze(spark, path)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spark.createDataFrame([], RAW_STUDIES_SCHEMA).schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+        f"PARTITIONED BY (ingestion_run_id) LOCATION '{path}'"
+    )
+    spark.catalog.recoverPartitions(name)
