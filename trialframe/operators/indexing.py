@@ -34,7 +34,7 @@ def ordered_index(df: DataFrame, order_cols: list[str], start: int, name: str =
     for part, count in counts:
         offsets += [F.lit(part), F.lit(running)]
         running += count
-    offset = F.element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
+    offset = F.try_element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return tagged.select(
         *[F.col(c) for c in df.columns],

@@ -26,7 +26,7 @@ def _lookup(values: dict, data_type) -> Column:
     pairs = []
     for part, value in values.items():
         pairs += [F.lit(part), F.lit(value).cast(data_type)]
-    return F.element_at(F.create_map(*pairs), F.col("_part"))
+    return F.try_element_at(F.create_map(*pairs), F.col("_part"))
 
 
 def scan_by_key(
