@@ -186,3 +186,15 @@ def test_profiles_read_the_last_of_a_repeated_key(spark):
     rows = N.describe_study(pages_df(spark, [page("p1", body)])).collect()
     got = {(r["level"], r["key"], r["kind"]): r["studies"] for r in rows}
     assert got == {("study", "hasResults", "boolean"): 1, ("study", "protocolSection", "object"): 1}
+
+
+def test_counts_of_absent_arrays_are_zero_whatever_the_sql_mode(spark):
+    pages = pages_df(spark, [page("p1", {"studies": [study("NCT1")]})])
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ["true", "false"]:
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            row = R.child_counts(pages).first()
+            assert (row["n_collaborators"], row["n_conditions"], row["n_locations"]) == (0, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

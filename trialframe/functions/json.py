@@ -52,6 +52,12 @@ def as_array(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
+def length(collection: Column | str) -> Column:
+    """Element count of an array or map; NULL for NULL (never the legacy -1)."""
+    col = F.col(collection) if isinstance(collection, str) else collection
+    return F.when(col.isNotNull(), F.size(col))
+
+
 def string_at(value: Column | str, path: str) -> Column:
     return as_string(at(value, path))
 
@@ -62,7 +68,7 @@ def array_at(value: Column | str, path: str) -> Column:
 
 def count_at(value: Column | str, path: str) -> Column:
     """Element count of the array at path; 0 when absent, null or not an array."""
-    return F.coalesce(F.size(array_at(value, path)), F.lit(0)).cast("int")
+    return F.coalesce(length(array_at(value, path)), F.lit(0)).cast("int")
 
 
 def strings_of(array: Column) -> Column:
@@ -104,8 +110,8 @@ def kind(value: Column) -> Column:
 def size_of(value: Column) -> Column:
     """Key count of an object, element count of an array, else NULL."""
     return F.coalesce(
-        F.size(F.try_variant_get(value, "$", "map<string,variant>")),
-        F.size(as_array(value)),
+        length(F.try_variant_get(value, "$", "map<string,variant>")),
+        length(as_array(value)),
     ).cast("bigint")
 
 

@@ -45,7 +45,7 @@ def matches_term(term: str) -> Column:
 def phase_label() -> Column:
     """Distinct phases sorted and joined by '/', or NOT_REPORTED."""
     phases = F.array_sort(F.array_distinct(S.clean_strings(J.array_at(DOC, S.PHASES), clean_code)))
-    return F.when(F.size(phases) > 0, F.array_join(phases, "/")).otherwise(F.lit("NOT_REPORTED"))
+    return F.when(J.length(phases) > 0, F.array_join(phases, "/")).otherwise(F.lit("NOT_REPORTED"))
 
 
 def countries() -> Column:
@@ -221,7 +221,7 @@ def condition_cooccurrence(docs: DataFrame) -> DataFrame:
         F.transform(
             conds,
             lambda a, i: F.transform(
-                F.slice(conds, i + 2, F.size(conds)), lambda b: F.struct(a.alias("a"), b.alias("b"))
+                F.slice(conds, i + 2, J.length(conds)), lambda b: F.struct(a.alias("a"), b.alias("b"))
             ),
         )
     )
@@ -275,7 +275,7 @@ def overdue_studies(docs: DataFrame, as_of: dt.date) -> DataFrame:
 def filter_condition(docs: DataFrame, term: str = "lymphoma") -> DataFrame:
     needle = F.lower(F.lit(term))
     matched = F.array_sort(F.array_distinct(F.filter(conditions(), lambda c: F.lower(c).contains(needle))))
-    return docs.select("nct_id", matched.alias("matched_conditions")).where(F.size("matched_conditions") > 0)
+    return docs.select("nct_id", matched.alias("matched_conditions")).where(J.length("matched_conditions") > 0)
 
 
 def enrollment_by_phase(docs: DataFrame) -> DataFrame:
@@ -312,7 +312,7 @@ def site_footprint(docs: DataFrame) -> DataFrame:
     """Per lead sponsor: current studies, sites listed across them and distinct countries."""
     rows = docs.select(
         lead_sponsor().alias("sponsor_name"),
-        F.size(S.objects_of(J.array_at(DOC, S.LOCATIONS))).alias("sites"),
+        J.length(S.objects_of(J.array_at(DOC, S.LOCATIONS))).alias("sites"),
         countries().alias("countries"),
     ).where(F.col("sponsor_name").isNotNull())
     per_study = rows.groupBy("sponsor_name").agg(

@@ -79,7 +79,7 @@ def module_availability(pages: DataFrame, modules: list[str] | None = None) -> D
     wanted = modules or MODULE_NAMES
     studies = P.landed_studies(pages)
     flags = {
-        f"m{i}": F.coalesce(F.size(_entries(J.at(F.col("study"), f"$.protocolSection.{m}"))), F.lit(0)) > 0
+        f"m{i}": F.coalesce(J.length(_entries(J.at(F.col("study"), f"$.protocolSection.{m}"))), F.lit(0)) > 0
         for i, m in enumerate(wanted)
     }
     per_study = P.once_per_study(studies.select("page_id", "position", *[c.alias(n) for n, c in flags.items()]))

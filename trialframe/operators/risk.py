@@ -48,8 +48,8 @@ def risk_features(docs: DataFrame) -> DataFrame:
         F.substring("nct_id", -1, 1).isin("0", "1").alias("held_out"),
         tokens.alias("tokens"),
         F.log1p(J.count_at(DOC, S.LOCATIONS)).alias("log_sites"),
-        F.log1p(F.coalesce(F.size(G.countries()), F.lit(0))).alias("log_countries"),
-        F.log1p(F.coalesce(F.size(G.conditions()), F.lit(0))).alias("log_conditions"),
+        F.log1p(F.coalesce(J.length(G.countries()), F.lit(0))).alias("log_countries"),
+        F.log1p(F.coalesce(J.length(G.conditions()), F.lit(0))).alias("log_conditions"),
         F.log1p(F.greatest(F.coalesce(enrollment, F.lit(0)), F.lit(0))).alias("log_enrollment"),
         enrollment.isNull().cast("double").alias("enrollment_missing"),
     )

@@ -52,7 +52,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
         "http_status",
         doc.isNotNull().alias("parsed"),
         is_obj.alias("is_object"),
-        F.when(is_obj, F.coalesce(F.size("studies_array"), F.lit(0))).cast("int").alias("studies"),
+        F.when(is_obj, F.coalesce(J.length("studies_array"), F.lit(0))).cast("int").alias("studies"),
         "reason",
     )
     return summary.dropDuplicates(["page_id"])
