@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import page, pages_df, raw_df, snapshot, study
 from trialframe.operators import changes as C
+from trialframe.operators import landing as L
 from trialframe.operators import snapshots as H
 from trialframe.plans import landing
 from trialframe.plans.build import build_layers, latest_build, read_layer
@@ -61,9 +62,23 @@ def test_stream_with_restart_matches_batch_load(spark, sf001, scratch):
     expected = sorted(tuple(r) for r in landing.load_bronze(spark, sf001, LOADED).collect())
     assert audit == expected
 
-    current = {r["nct_id"]: r["ingestion_run_id"] for r in second.current_table().collect()}
-    merged = {r["nct_id"]: r["ingestion_run_id"] for r in landing.upsert_current_studies(spark, sf001).collect()}
+    # Copies of one id within one run may arrive in different micro-batches; only there may
+    # the kept copy (and so its update date) differ from the batch load's first copy.
+    repeated = {r["nct_id"] for r in landing.dedupe_in_run(spark, sf001).where("copies > 1").collect()}
+    streamed = {(r["nct_id"], r["ingestion_run_id"]): r["source_updated_at"] for r in second.appended_rows().collect()}
+    loaded = L.study_keys(raw_pages(spark, sf001)).where("kept").select("run_id", "nct_id", "source_updated_at")
+    first_copies = {(r["nct_id"], r["run_id"]): r["source_updated_at"] for r in loaded.collect()}
+    for pair, updated in streamed.items():
+        if pair[0] not in repeated:
+            assert updated == first_copies[pair], pair
+
+    current = {r["nct_id"]: (r["ingestion_run_id"], r["source_updated_at"]) for r in second.current_table().collect()}
+    merged = {
+        r["nct_id"]: (r["ingestion_run_id"], r["source_updated_at"])
+        for r in landing.upsert_current_studies(spark, sf001).collect()
+    }
     assert set(current) == set(merged)
+    assert {k: v for k, v in current.items() if k not in repeated} == {k: v for k, v in merged.items() if k not in repeated}
 
 
 def test_page_files_round_trip_and_overwrite(spark, scratch):
