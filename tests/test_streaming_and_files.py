@@ -35,7 +35,7 @@ def test_stream_with_restart_matches_batch_load(spark, sf001, scratch):
     os.makedirs(f"{scratch}/pages")
     _split_into_files(spark, pages, scratch, 4)
     bronze = f"{scratch}/bronze"
-    tracking = {"prior": raw_studies(spark, sf001), "track_pages": True, "track_current": True}
+    tracking = {"prior": raw_studies(spark, sf001), "track_pages": True, "track_current": True, "compact_every": 2}
     # First run reads two files, then a restart picks up the rest from the checkpoint.
     first = StreamingLoader(spark, bronze, f"{scratch}/state", **tracking)
     first.start_mark()
@@ -52,6 +52,7 @@ def test_stream_with_restart_matches_batch_load(spark, sf001, scratch):
     second = StreamingLoader(spark, bronze, f"{scratch}/state", **tracking)
     second.run(f"{scratch}/pages", max_files_per_trigger=1)
     second.run(f"{scratch}/pages", max_files_per_trigger=1)  # nothing new: adds nothing
+    assert any(name.startswith("base=") for name in os.listdir(f"{scratch}/state/current"))
 
     appended = {(r["nct_id"], r["ingestion_run_id"]) for r in second.appended_rows().collect()}
     assert second.appended_rows().count() == len(appended)

@@ -13,8 +13,10 @@ again:
 
 * ``pages/epoch=N/attempt=<id>``: one row per page seen, with its study
   counts, for the running audit (repeated pages are counted once when read);
-* ``current/version=N+1/attempt=<id>``: the current-studies table after
-  batch N, merged from the previous version and the rows appended since it.
+* ``current/delta=N/attempt=<id>``: the current row per id among the rows
+  batch N appended; ``current/base=N`` folds the deltas up to N into one table
+  every ``COMPACT_EVERY`` batches. The table is the current row per id over
+  the newest base and the deltas after it, so a batch never rewrites it.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from trialframe.sources import pages as P
 from trialframe.sources.tables import RAW_PAGES_SCHEMA
 
 CURRENT_COLUMNS = ["nct_id", "record_id", "ingestion_run_id", "source_updated_at", "merged_through"]
+# Deltas folded into a new base of the current-studies table.
+COMPACT_EVERY = 16
 
 
 def page_stream(
@@ -67,10 +71,10 @@ def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def _versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Complete versions under ``root``: version number -> folder of a finished attempt."""
+def _versions(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Complete ``<prefix>=N`` folders under ``root``: N -> folder of a finished attempt."""
     found = {}
-    for name in _subfolders(spark, root, "version"):
+    for name in _subfolders(spark, root, prefix):
         attempt = _complete_attempt(spark, f"{root}/{name}")
         if attempt:
             found[int(name.split("=", 1)[1])] = attempt
@@ -87,7 +91,8 @@ class StreamingLoader:
     ``state_root`` holds the stream checkpoint and the per-batch folders.
     ``prior`` holds snapshot rows stored elsewhere that count as already
     loaded. ``track_pages`` keeps the page ledger behind ``run_audit``;
-    ``track_current`` merges every batch into the current-studies table.
+    ``track_current`` merges every batch into the current-studies table,
+    folding its deltas into a new base every ``compact_every`` batches.
     """
 
     def __init__(
@@ -98,6 +103,7 @@ class StreamingLoader:
         prior: DataFrame | None = None,
         track_pages: bool = False,
         track_current: bool = False,
+        compact_every: int = COMPACT_EVERY,
     ):
         self.spark = spark
         self.bronze_path = bronze_path
@@ -105,6 +111,7 @@ class StreamingLoader:
         self.prior = prior
         self.track_pages = track_pages
         self.track_current = track_current
+        self.compact_every = compact_every
         B.create_bronze(spark, bronze_path)
 
     def stored(self) -> DataFrame:
@@ -152,27 +159,49 @@ class StreamingLoader:
         pages = summary.join(keys, "page_id", "left").na.fill(0, ["found", "missing_id", "kept"])
         pages.write.parquet(f"{self.state_root}/pages/epoch={epoch}/{_attempt()}")
 
+    def _merged_parts(self, upto: int) -> tuple[list[str], int | None]:
+        """Folders making up the current table after batch ``upto``: the newest base, then later deltas."""
+        root = f"{self.state_root}/current"
+        bases = {v: f for v, f in _versions(self.spark, root, "base").items() if v <= upto}
+        base = max(bases) if bases else None
+        deltas = _versions(self.spark, root, "delta")
+        folders = ([bases[base]] if base is not None else []) + [
+            f for v, f in sorted(deltas.items()) if v <= upto and (base is None or v > base)
+        ]
+        return folders, base
+
     def _merge_current(self, epoch: int) -> None:
+        """Write this batch's delta: current rows among the rows appended since the last merge.
+
+        The current rule is a maximum, so the table is the current row per id over
+        the newest base and the deltas after it; every ``COMPACT_EVERY`` batches a
+        new base folds the deltas in. A batch writes only what changed.
+        """
         root = f"{self.state_root}/current"
         stored = self.stored()
-        versions = _versions(self.spark, root)
-        earlier = sorted(v for v in versions if v <= epoch)
-        if earlier:
-            previous = self.spark.read.parquet(versions[earlier[-1]])
-            through = previous.agg(F.max("merged_through")).first()[0]
-            base = previous.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at")
+        folders, base = self._merged_parts(epoch - 1)
+        if folders:
+            merged = self.spark.read.parquet(*folders)
+            through = merged.agg(F.max("merged_through")).first()[0]
             fresh = stored.where(F.col("record_id") > through)
         else:
-            base = None
             fresh = stored
-        candidates = fresh.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at")
-        if base is not None:
-            candidates = base.unionByName(candidates)
         newest = stored.agg(F.max("record_id")).first()[0] or 0
-        merged = H.current_rows(candidates).select(
+        delta = H.current_rows(fresh.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at")).select(
             "nct_id", "record_id", "ingestion_run_id", "source_updated_at", F.lit(newest).cast("bigint").alias("merged_through")
         )
-        merged.write.parquet(f"{root}/version={epoch + 1}/{_attempt()}")
+        delta.write.parquet(f"{root}/delta={epoch}/{_attempt()}")
+        deltas_since_base = len(folders) - (1 if base is not None else 0) + 1
+        if deltas_since_base >= self.compact_every:
+            parts, _ = self._merged_parts(epoch)
+            self._current_of(parts).write.parquet(f"{root}/base={epoch}/{_attempt()}")
+
+    def _current_of(self, folders: list[str]) -> DataFrame:
+        """Current row per id over the given base and delta folders, with their merge watermark."""
+        rows = self.spark.read.parquet(*folders)
+        through = rows.agg(F.max("merged_through")).first()[0]
+        current = H.current_rows(rows.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at"))
+        return current.withColumn("merged_through", F.lit(through).cast("bigint"))
 
     def run(self, source: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
         """Process every page file available now, then stop."""
@@ -192,10 +221,11 @@ class StreamingLoader:
         return self.stored().where(F.col("record_id") > mark)
 
     def current_table(self) -> DataFrame:
-        versions = _versions(self.spark, f"{self.state_root}/current")
-        if not versions:
+        """The merged current-studies table: the current row per id over the newest base and later deltas."""
+        folders, _ = self._merged_parts(1 << 62)
+        if not folders:
             raise RuntimeError("no micro-batch has been merged yet")
-        return self.spark.read.parquet(versions[max(versions)]).select(*CURRENT_COLUMNS)
+        return self._current_of(folders).select(*CURRENT_COLUMNS)
 
     def run_audit(self) -> DataFrame:
         """Per run: load_bronze's audit figures over every page this stream has seen."""
