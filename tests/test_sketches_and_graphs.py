@@ -4,6 +4,7 @@ from tests.conftest import raw_df, snapshot, study
 from trialframe.functions import json as J
 from trialframe.operators import approx as A
 from trialframe.operators import gold as G
+from trialframe.operators import graphs as GR
 from trialframe.operators import names as NM
 from trialframe.operators import network as NW
 from trialframe.operators import snapshots as H
@@ -77,11 +78,23 @@ def test_components_on_a_long_chain(spark):
     edges = [(names[i], names[i + 1]) for i in range(39)] + [("x", "y")]
     nodes = spark.createDataFrame([(n,) for n in names + ["x", "y", "z"]], "node string")
     edge_df = spark.createDataFrame(edges + [(b, a) for a, b in edges], "a string, b string")
-    got = {r["node"]: r["label"] for r in NW.connected_components(nodes, edge_df).collect()}
+    got = {r["node"]: r["label"] for r in GR.connected_components(nodes, edge_df).collect()}
     expected = _union_find(edges, names + ["x", "y", "z"])
     assert got == {n: root for n, (root, _) in expected.items()}
 
 
+def test_components_of_a_chain_in_the_worst_order(spark, monkeypatch):
+    # The two smallest names stand at opposite ends, so a label must cross the whole chain.
+    names = ["a", *(f"m{i:03d}" for i in range(298)), "b"]
+    edges = list(zip(names, names[1:]))
+    rounds = []
+    large_star = GR._large_star
+    monkeypatch.setattr(GR, "_large_star", lambda edges: rounds.append(1) or large_star(edges))
+    found = GR.component_roots(spark.createDataFrame(edges, "a string, b string")).collect()
+    assert {r["node"]: r["root"] for r in found} == {name: "a" for name in names[1:]}
+    assert len(rounds) < 20
+
+
 def test_sponsor_components_against_union_find(spark, sf001):
     docs = H.current_documents(raw_studies(spark, sf001))
     sponsors = S.study_sponsors(docs).collect()

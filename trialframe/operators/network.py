@@ -1,19 +1,12 @@
-"""Sponsor networks: connected components of the lead-sponsor / collaborator graph.
-
-Components are found by min-label propagation with pointer jumping: each
-round every node takes the smallest label among itself and its neighbours,
-then the label of its label. Rounds grow with the log of the component
-diameter; each round's labels are checkpointed so lineage stays short and a
-lost executor recomputes one round, not the whole history.
-"""
+"""Sponsor networks: connected components of the lead-sponsor / collaborator graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.session import checkpoint_root
 from trialframe.operators import silver as S
+from trialframe.operators.graphs import connected_components
 
 
 def collaboration_edges(sponsors: DataFrame) -> DataFrame:
@@ -21,43 +14,7 @@ def collaboration_edges(sponsors: DataFrame) -> DataFrame:
     named = sponsors.where(F.col("sponsor_name").isNotNull())
     leads = named.where(F.col("role") == "lead").select("nct_id", F.col("sponsor_name").alias("a"))
     partners = named.where(F.col("role") == "collaborator").select("nct_id", F.col("sponsor_name").alias("b"))
-    pairs = leads.join(partners, "nct_id").where(F.col("a") != F.col("b")).select("a", "b")
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return both.distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(node, label) with label the smallest node of its component; runs to convergence.
-
-    ``edges`` must hold both directions of every edge. The graph is
-    checkpointed once, so rounds never recompute it from its sources.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select("a", "b").checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        offers = edges.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        stepped = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-        )
-        jumped = (
-            stepped.alias("s")
-            .join(stepped.select("node", "label").alias("t"), F.col("s.label") == F.col("t.node"), "left")
-            .select(
-                F.col("s.node").alias("node"),
-                F.least("s.label", F.coalesce("t.label", "s.label")).alias("label"),
-                F.col("s.old").alias("old"),
-            )
-        ).checkpoint()
-        labels = jumped.select("node", "label")
-        settled = jumped.where(F.col("label") != F.col("old")).isEmpty()
-        if settled or (max_rounds is not None and rounds >= max_rounds):
-            return labels
+    return leads.join(partners, "nct_id").where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
 def sponsor_collaboration_components(docs: DataFrame) -> DataFrame:
