@@ -16,14 +16,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialframe.llm.blocks import bounded
 from trialframe.session import work_dir
 
 WIDTH = 5
 BLANKS = " \t\n\v\f\r"
 THRESHOLD = 75
 LARGEST_PARTITION = 40
-# A table of narrow rows (ids and hashes) up to this length is sent to every executor; a longer one is shuffled.
-BROADCAST_ROWS = 1_000_000
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,10 +64,6 @@ def register_minima(sets: DataFrame, hashes: str, scale: str) -> DataFrame:
     return each.where(F.col("before").isNull() | (register("least") != register("before"))).drop("before")
 
 
-def _bounded(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """(doc_id, item_id, shared, item_shingles, containment) where a document holds a test item.
 
@@ -86,11 +81,11 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD)
     # The one-element explode keeps the optimiser from computing the set anew for each use.
     sets = docs.where("doc_id is not null").select("doc_id", F.explode(F.array(shingles(F.col("text")))).alias("held"))
     registers = register_minima(sets.withColumn("scale", partition_of(F.size("held"))), "held", "scale")
-    registers.join(_bounded(sketches), ["scale", "least"]).select("doc_id", "item_id").distinct().write.parquet(
+    registers.join(bounded(sketches), ["scale", "least"]).select("doc_id", "item_id").distinct().write.parquet(
         f"{folder}/candidates"
     )
     candidates = spark.read.parquet(f"{folder}/candidates")
-    texts = docs.select("doc_id", "text").join(_bounded(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(bounded(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     shared = F.size(F.array_intersect("held", "wanted"))
     checked = (
         texts.select("doc_id", shingles(F.col("text")).alias("held"))
@@ -108,4 +103,4 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD)
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The documents that hold no test item, with all their columns."""
     found = contaminated(docs, items, threshold).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_held"], "left_anti")
+    return docs.join(bounded(found), docs["doc_id"] == found["_held"], "left_anti")

@@ -1,4 +1,4 @@
-"""Comparing all members of large groups in many bounded tasks."""
+"""Bounded broadcasts, and comparing all members of large groups in many bounded tasks."""
 
 from __future__ import annotations
 
@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A table of narrow rows (ids and hashes) up to this length is sent to every executor; a longer one is shuffled.
+BROADCAST_ROWS = 1_000_000
+
+
+def bounded(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast when it is counted to be short enough."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def block_pairs(members: DataFrame, block: int) -> DataFrame:
     """(id, root, own, first, second): the block pairs of its group in which a member is compared.
 

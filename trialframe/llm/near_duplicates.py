@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.llm.blocks import block_pairs
+from trialframe.llm.blocks import block_pairs, bounded
 from trialframe.llm.words import NO_ID, document_id, given_id, mix, shingle_set, text_bytes
 from trialframe.operators.graphs import component_roots
 from trialframe.session import work_dir
@@ -144,9 +144,10 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, block: int = BLO
     members = pools.select(F.col("node").alias("id"), "root").unionByName(
         pools.select(F.col("root").alias("id"), "root").distinct()
     )
+    block_pairs(members, block).write.parquet(f"{folder}/members")
     texts = docs.select(document_id(), text_bytes().alias("text"))
     links = (
-        texts.join(block_pairs(members, block), "id")
+        texts.join(bounded(spark.read.parquet(f"{folder}/members")), "id")
         .groupBy("root", "first", "second")
         .applyInPandas(_links(threshold), "a long, b long")
     )
@@ -164,4 +165,4 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, block: int = BLO
 def drop_near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
     """The documents that stay: one of each group, with all their columns."""
     gone = near_duplicate_groups(docs, threshold).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(bounded(gone), docs["doc_id"] == gone["_gone"], "left_anti")
