@@ -38,6 +38,8 @@ def _text(rng: random.Random, least: int, most: int) -> str:
 
 
 def _filling(rng: random.Random, kind: str) -> str:
+    if kind == "links" and rng.random() < 0.3:
+        return " ".join(f"<a href='/'>{_text(rng, 1, 4)}</a>" for _ in range(rng.randint(1, 7)))
     if kind == "links":
         return "".join(f"<li><a href='/'>{_text(rng, 1, 4)}</a></li>" for _ in range(rng.randint(2, 7)))
     if kind == "form":
@@ -64,7 +66,7 @@ def _article(rng: random.Random) -> str:
     return "".join(parts)
 
 
-def labelled_pages(count: int = 300, seed: int = 5) -> Iterator[str]:
+def labelled_pages(count: int = 500, seed: int = 5) -> Iterator[str]:
     """Pages in which data-main="1" or "0" labels an element and all below it, down to the next label.
 
     In about one page in seven the article stands in the body itself.
@@ -72,7 +74,7 @@ def labelled_pages(count: int = 300, seed: int = 5) -> Iterator[str]:
     rng = random.Random(seed)
     for _ in range(count):
         around = []
-        for tag, attributes, kind in rng.sample(AROUND, rng.randint(3, 9)):
+        for tag, attributes, kind in rng.sample(AROUND, rng.randint(0, 9)):
             around.append(f'<{tag} {attributes} data-main="0">{_filling(rng, kind)}</{tag}>')
         split, inner = rng.randint(0, len(around)), rng.randint(0, 2)
         tag, attributes = rng.choice(ARTICLES)

@@ -68,11 +68,9 @@ def fit(rows: Rows, steps: int = 60, rate: float = 0.5, penalty: float = 1e-4) -
 
 
 def train_domains(docs: DataFrame, labelled: DataFrame, label: str, rows: int = TRAINING_ROWS) -> DomainModel:
-    """Fit on about ``rows`` rows of ``labelled`` (doc_id and a column naming the domain)."""
+    """Fit on about ``rows`` rows of ``labelled`` (doc_id and a column naming the domain); without any, all is one domain."""
     sample = labelled_sample(docs, labelled, label, rows, features)
-    if not len(sample.labels):
-        raise ValueError("the labelled table names no domain of any document")
-    return fit(sample)
+    return fit(sample) if len(sample.labels) else DomainModel(["all"], np.zeros((SIZE, 1)), np.zeros(1))
 
 
 def domain_tokens(docs: DataFrame, model: DomainModel) -> DataFrame:

@@ -140,7 +140,7 @@ def near_vector_groups(vectors: DataFrame, similarity: float = SIMILARITY, table
     classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     classes.mapInPandas(_sign(tables), "id long, copies long, unit binary, keys array<long>").write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
-    entries = block_pairs(signed.select("id", F.explode("keys").alias("root")), block)
+    entries = block_pairs(signed.select("id", F.explode(F.array_distinct("keys")).alias("root")), block)
     task = F.pmod(F.xxhash64("root", "first", "second"), F.lit(4 * partitions(spark)))
     found = entries.join(signed, "id").withColumn("task", task).groupBy("task").applyInPandas(_compare(similarity), "a long, b long, links long")
     found.write.parquet(f"{folder}/links")

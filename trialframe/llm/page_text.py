@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SIZE = 1 << 12
 # Strength of the tie between parent and child, in half log-odds.
-COUPLING = 2.0
+COUPLING = 1.0
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as part of a page's text.
 HIDDEN = frozenset("script style template noscript title textarea select option button iframe object svg head".split())
@@ -161,7 +161,7 @@ def _potentials(features: list[tuple[int, ...]], weights: np.ndarray) -> np.ndar
     return np.array([weights[list(f)].sum() if f else 0.0 for f in features])
 
 
-def train_page_model(pages: Iterable[str], steps: int = 300, rate: float = 0.3, penalty: float = 1e-4) -> np.ndarray:
+def train_page_model(pages: Iterable[str], steps: int = 400, rate: float = 1.0, penalty: float = 1e-4) -> np.ndarray:
     """Weights of the node features: maximum likelihood of the labels, whose slope is marginal minus label."""
     features, labels, shapes, size = [], [], [], 0
     for page in pages:
