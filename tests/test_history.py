@@ -1,5 +1,6 @@
 """Snapshot history: versions, redundant and late copies, transitions, drift; brute force where it helps."""
 
+import datetime as dt
 import json
 
 from tests.conftest import raw_df, snapshot, study
@@ -145,3 +146,24 @@ def test_versions_and_redundant_against_python(spark, sf001):
     assert got == redundant
     got_versions = {(r["nct_id"], r["version"]): r["snapshots"] for r in H.study_versions(raw).collect()}
     assert got_versions == versions
+
+
+def test_status_dwell_time_counts_ended_stays(spark):
+    days = [(1, "RECRUITING"), (5, "Recruiting"), (11, "COMPLETED"), (15, "RECRUITING"), (16, "COMPLETED")]
+    rows = [
+        snapshot(n, "A", study("A", statusModule={"overallStatus": status}), f"r{n}", extracted=dt.datetime(2024, 1, day))
+        for n, (day, status) in enumerate(days)
+    ]
+    got = {r["overall_status"]: tuple(r)[1:] for r in H.status_dwell_time(raw_df(spark, rows)).collect()}
+    assert got == {"RECRUITING": (2, 1, 5.5, 5.5), "COMPLETED": (1, 1, 4.0, 4.0)}
+
+
+def test_results_lag_is_measured_from_the_first_snapshot_with_results(spark):
+    rows = [
+        snapshot(n, "A", {**study("A"), "hasResults": has}, f"r{n}", extracted=dt.datetime(2024, 1, 10 + n))
+        for n, has in enumerate([False, True, False, True])
+    ]
+    silver = spark.createDataFrame([("A", "COMPLETED", dt.date(2024, 1, 1), True)], "nct_id string, overall_status string, completion_date date, has_results boolean")
+    assert [tuple(r) for r in H.results_lag(raw_df(spark, rows), silver).collect()] == [
+        ("A", dt.date(2024, 1, 1), dt.date(2024, 1, 11), 10, False)
+    ]

@@ -198,3 +198,12 @@ def test_counts_of_absent_arrays_are_zero_whatever_the_sql_mode(spark):
             assert (row["n_collaborators"], row["n_conditions"], row["n_locations"]) == (0, 0, 0)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_text_after_the_json_value_is_rejected(spark):
+    good = '{"studies": [{"protocolSection": {"identificationModule": {"nctId": "NCT1"}}}]}'
+    bodies = {"ok": good, "cut": good + " <html>cut", "two": good + good, "bracket": good + "]", "comma": good + ",1"}
+    pages = pages_df(spark, [page(name, body) for name, body in bodies.items()])
+    rejected = {r["page_id"]: r["reason"] for r in P.page_quarantine(pages).collect()}
+    assert rejected == {name: "invalid_json" for name in bodies if name != "ok"}
+    assert [r["page_id"] for r in P.unnest_studies(pages).collect()] == ["ok"]

@@ -143,3 +143,14 @@ def test_build_twice_gives_same_tables(spark, data_root, scratch):
     assert sorted(tuple(r) for r in read_layer(spark, scratch, "silver_studies", first_build).collect()) == silver_first
     current = H.current_studies(B.read_bronze(spark, f"{scratch}/raw_studies", raw_studies(spark, folder)))
     assert first["current_studies"] == current.count()
+
+
+def test_streaming_jobs_read_tables_of_many_files(spark, data_root, scratch):
+    from trialframe.plans import streams
+
+    single = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{single}/raw_pages.parquet").repartition(3).write.parquet(f"{scratch}/raw_pages.parquet")
+    spark.read.parquet(f"{single}/raw_studies.parquet").write.parquet(f"{scratch}/raw_studies.parquet")
+    for job in (streams.incremental_load, streams.streaming_current_studies, streams.streaming_run_audit):
+        expected = sorted(map(str, job(spark, single).collect()))
+        assert expected and sorted(map(str, job(spark, scratch).collect())) == expected

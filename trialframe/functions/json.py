@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A struct cast of an object succeeds whatever its keys; any other value gives null.
+_END_OF_TEXT = "end of text"
 _OBJECT_PROBE = "struct<__object_probe__:variant>"
 
 
@@ -19,6 +20,16 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
+def ends_after_value(text: Column | str) -> Column:
+    """Whether nothing follows the JSON value at the start of the text; :func:`parse` does not look there.
+
+    The text is read as the first element of an array that must go on with a mark right after it.
+    """
+    column = F.col(text) if isinstance(text, str) else text
+    wrapped = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{_END_OF_TEXT}"]')))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_TEXT, F.lit(False))
+
+
 def at(value: Column | str, path: str) -> Column:
     """The value at a JSON path such as ``$.a.b``, or NULL when any step is missing."""
     return F.try_variant_get(value, path, "variant")
@@ -87,8 +98,9 @@ def to_text(value: Column) -> Column:
 
 
 def object_or_empty(value: Column) -> Column:
-    """The object itself, or ``{}`` when absent, JSON null or not an object."""
-    return F.coalesce(as_object(value), F.parse_json(F.lit("{}")))
+    """The object itself, ``{}`` when absent or JSON null, NULL for any other kind of value."""
+    missing = value.isNull() | F.is_variant_null(value)
+    return F.when(missing, F.parse_json(F.lit("{}"))).otherwise(as_object(value))
 
 
 def kind(value: Column) -> Column:

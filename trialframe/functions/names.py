@@ -34,11 +34,12 @@ def organisation_key(name: Column) -> Column:
     folded = F.lower(F.translate(name, ACCENTED, PLAIN))
     for letter, spelled in LIGATURES.items():
         folded = F.regexp_replace(folded, letter, spelled)
-    words = F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), "[^a-z0-9]+", " "))
+    words = F.trim(F.regexp_replace(F.regexp_replace(folded, "&", " and "), r"[^\p{L}\p{M}\p{N}]+", " "))
     words = F.regexp_replace(words, SITE_SUFFIX, "")
     words = F.regexp_replace(words, LEGAL_SUFFIX, "")
     key = F.trim(words)
-    return F.when(key != "", key)
+    # A name of signs alone is its own key, so that no name is lost.
+    return F.coalesce(F.nullif(key, F.lit("")), F.nullif(F.trim(name), F.lit("")))
 
 
 def organisation_spelling(name: Column) -> Column:

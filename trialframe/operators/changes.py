@@ -16,13 +16,14 @@ from trialframe.operators import snapshots as H
 from trialframe.sources import pages as P
 
 
-def stored_digests(raw: DataFrame) -> DataFrame:
-    """Current stored row per id with the digest of its payload.
+def stored_digests(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """Current stored row of each id in ``ids`` (nct_id) with the digest of its payload.
 
-    Every snapshot is hashed map-side, so the winner selection shuffles a
-    64-character digest instead of the payload.
+    Only snapshots of these ids are parsed, and they are hashed before the
+    winner is chosen, so that a 64-character digest moves instead of the payload.
     """
-    hashed = raw.withColumn("digest", J.content_hash(J.parse(F.col("source_payload"))))
+    hashed = raw.join(ids.select("nct_id").distinct(), "nct_id", "left_semi")
+    hashed = hashed.withColumn("digest", J.content_hash(J.parse(F.col("source_payload"))))
     current = H.current_rows(hashed, extra=["digest"])
     return current.select(
         "nct_id",
@@ -48,7 +49,7 @@ def changed_studies(pages: DataFrame, raw: DataFrame, run_id: str) -> DataFrame:
     """Each id of run ``run_id``'s first copies: 'new', 'updated' or 'unchanged'."""
     run_rows = landed_digests(pages.where(F.col("run_id") == run_id))
     incoming = run_rows.groupBy("nct_id").agg(F.min_by("digest", F.struct("page_id", "position")).alias("digest"))
-    joined = incoming.join(stored_digests(raw), "nct_id", "left")
+    joined = incoming.join(stored_digests(raw, incoming), "nct_id", "left")
     change = (
         F.when(F.col("stored_record_id").isNull(), "new")
         .when(F.col("digest") == F.col("stored_digest"), "unchanged")
@@ -82,11 +83,13 @@ def upsert_current_studies(pages: DataFrame, raw: DataFrame) -> DataFrame:
         new_rows.drop("digest")
     )
     winners = H.current_rows(candidates).select("nct_id", "record_id", "ingestion_run_id", "source_updated_at")
-    merged = winners.join(new_rows.select("record_id", "digest"), "record_id", "left").join(
-        stored_digests(raw), "nct_id", "left"
+    merged = (
+        winners.join(new_rows.select("record_id", "digest"), "record_id", "left")
+        .join(stored_digests(raw, new_rows), "nct_id", "left")
     )
+    # Only a winner among the new rows can be new or updated.
     action = (
-        F.when(F.col("stored_record_id").isNull(), "inserted")
+        F.when(F.col("digest").isNotNull() & F.col("stored_record_id").isNull(), "inserted")
         .when(F.col("digest").isNotNull() & ~F.col("digest").eqNullSafe(F.col("stored_digest")), "updated")
         .otherwise("kept")
     )

@@ -29,12 +29,12 @@ def ordered_index(df: DataFrame, order_cols: list[str], start: int, name: str =
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
     counts = sorted((row["_part"], row["count"]) for row in tagged.groupBy("_part").count().collect())
-    offsets: list = []
+    offsets = [0] * (counts[-1][0] + 1 if counts else 1)
     running = 0
     for part, count in counts:
-        offsets += [F.lit(part), F.lit(running)]
+        offsets[part] = running
         running += count
-    offset = F.try_element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
+    offset = F.get(F.array(*map(F.lit, offsets)), F.col("_part"))
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return tagged.select(
         *[F.col(c) for c in df.columns],

@@ -23,7 +23,7 @@ ACCEPTED_STATUSES = [
     "WITHDRAWN",
     "UNKNOWN",
 ]
-ID_PATTERN = r"^NCT[0-9]{8}$"
+ID_PATTERN = r"^NCT[0-9]{8}\z"
 
 RULES = [
     "id_not_null",

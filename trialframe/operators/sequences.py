@@ -8,7 +8,7 @@ keyed by (partition, key). Only the first rows of a key in a partition miss
 their predecessor; since rows are sorted, that predecessor state is the end
 of the nearest earlier partition, which is one row per partition. Those
 boundary rows (at most the number of partitions) are chained on the driver
-and applied with a map lookup on the partition id.
+and applied with an array lookup on the partition id.
 """
 
 from __future__ import annotations
@@ -20,13 +20,11 @@ from trialframe.session import checkpoint_root
 
 
 def _lookup(values: dict, data_type) -> Column:
-    """A map literal keyed by partition id, read at this row's partition."""
+    """An array literal with one place per partition id, read at this row's partition."""
     if not values:
         return F.lit(None).cast(data_type)
-    pairs = []
-    for part, value in values.items():
-        pairs += [F.lit(part), F.lit(value).cast(data_type)]
-    return F.try_element_at(F.create_map(*pairs), F.col("_part"))
+    places = [F.lit(values.get(part)).cast(data_type) for part in range(max(values) + 1)]
+    return F.get(F.array(*places), F.col("_part"))
 
 
 def scan_by_key(

@@ -119,7 +119,7 @@ def check_bronze(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("source_payload").isNull()).alias("payload_not_null"),
         F.count_if(F.col("extracted_at").isNull()).alias("extracted_at_not_null"),
         F.count_if(F.col("ingestion_run_id").isNull()).alias("run_id_not_null"),
-        F.count_if(F.col("source_payload").isNotNull() & ~F.coalesce(J.is_object(doc), F.lit(False))).alias(
+        F.count_if(F.col("source_payload").isNotNull() & ~(F.coalesce(J.is_object(doc), F.lit(False)) & J.ends_after_value("source_payload"))).alias(
             "payload_is_object"
         ),
         F.count_if(~F.coalesce(F.col("nct_id") == payload_id, F.lit(False))).alias("id_matches_payload"),
@@ -175,6 +175,49 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     )
 
 
+def status_dwell_time(raw: DataFrame) -> DataFrame:
+    """Per status, how many days studies stay in it, from the snapshot that enters it to the one that leaves it.
+
+    A stay is an unbroken series of snapshots with one status; a study's last stay has not ended and is left out.
+    """
+    status = clean_code(J.string_at(J.parse(F.col("source_payload")), STATUS_PATH))
+    rows = raw.select(
+        "nct_id", "ingestion_run_id", "record_id", F.to_date("extracted_at").alias("day"), status.alias("status")
+    ).where(F.col("status").isNotNull())
+    entered = scan_by_key(rows, "nct_id", LOAD_ORDER, lags=["status"]).where(
+        F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status"))
+    )
+    left = scan_by_key(entered.drop("prev_status"), "nct_id", LOAD_ORDER, lags=["status", "day"]).where(
+        F.col("prev_status").isNotNull()
+    )
+    days = F.datediff("day", "prev_day")
+    return left.groupBy(F.col("prev_status").alias("overall_status")).agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.countDistinct("nct_id").alias("studies"),
+        F.avg(days).alias("mean_days"),
+        F.percentile(days, 0.5).alias("median_days"),
+    )
+
+
+def results_lag(raw: DataFrame, silver: DataFrame) -> DataFrame:
+    """Days from completion to the first stored snapshot with results, per completed study that reports them.
+
+    ``upper_bound`` marks a study whose first stored snapshot already had results: they may have come sooner.
+    """
+    reported = J.as_boolean(J.at(J.parse(F.col("source_payload")), "$.hasResults"))
+    seen = raw.select("nct_id", "extracted_at", reported.alias("reported")).groupBy("nct_id").agg(
+        F.min(F.when(F.col("reported"), F.col("extracted_at"))).alias("seen"), F.min("extracted_at").alias("first")
+    )
+    completed = silver.where((F.col("overall_status") == "COMPLETED") & F.col("has_results"))
+    return completed.select("nct_id", "completion_date").join(seen, "nct_id").select(
+        "nct_id",
+        "completion_date",
+        F.to_date("seen").alias("results_seen"),
+        F.datediff(F.to_date("seen"), "completion_date").alias("lag_days"),
+        (F.col("seen") == F.col("first")).alias("upper_bound"),
+    )
+
+
 def update_cadence(raw: DataFrame) -> DataFrame:
     """Per study: distinct update dates, first and last, and the mean gap between them."""
     dated = with_update_date(raw).where(F.col("update_date").isNotNull())

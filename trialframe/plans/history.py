@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.operators import snapshots as H
+from trialframe.plans.current import silver_studies
 from trialframe.session import prepare
 from trialframe.sources.tables import raw_studies
 
@@ -37,6 +38,17 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return H.status_transitions(raw_studies(spark, folder))
 
 
+def status_dwell_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per overall status, how long stored studies stay in it before they move on."""
+    prepare(spark)
+    return H.status_dwell_time(raw_studies(spark, folder))
+
+
+def results_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """For completed current studies with results, days from completion to the first snapshot that reports them."""
+    return H.results_lag(raw_studies(spark, folder), silver_studies(spark, folder))
+
+
 def update_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored study: distinct update dates, first and last, and the mean gap."""
     prepare(spark)

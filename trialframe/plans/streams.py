@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.session import prepare, work_dir
+from trialframe.sources.bronze import is_folder
 from trialframe.sources.tables import raw_studies
 from trialframe.streaming.loader import StreamingLoader
 
@@ -23,7 +24,12 @@ def _streamed(spark: SparkSession, folder: str, **tracking) -> StreamingLoader:
     loader = StreamingLoader(
         spark, f"{root}/raw_studies", f"{root}/state", prior=raw_studies(spark, folder), **tracking
     )
-    loader.run(folder, glob=PAGES_FILE)
+    table = f"{folder.rstrip('/')}/{PAGES_FILE}"
+    # A table of many files is a folder and is streamed as such; a single file is picked out of its folder.
+    if is_folder(spark, table):
+        loader.run(table)
+    else:
+        loader.run(folder, glob=PAGES_FILE)
     return loader
 
 

@@ -34,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = filesystem_path(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def create_bronze(spark: SparkSession, path: str) -> None:
     """Create the empty, run-partitioned table at ``path`` unless it exists."""
     if path_exists(spark, path):

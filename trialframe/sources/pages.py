@@ -30,7 +30,7 @@ def inspect_pages(pages: DataFrame) -> DataFrame:
     studies_array = J.array_at(doc, "$.studies")
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(doc.isNull(), F.lit("invalid_json"))
+        .when(doc.isNull() | ~J.ends_after_value("body"), F.lit("invalid_json"))
         .when(~J.is_object(doc), F.lit("not_object"))
         .when(
             studies_value.isNotNull() & ~F.is_variant_null(studies_value) & studies_array.isNull(),
@@ -44,13 +44,14 @@ def page_summary(pages: DataFrame) -> DataFrame:
     """One row per distinct page: run, term, status, parse checks, study count and reason."""
     checked = inspect_pages(pages)
     doc = F.col("doc")
-    is_obj = J.is_object(doc)
+    parsed = doc.isNotNull() & J.ends_after_value("body")
+    is_obj = parsed & J.is_object(doc)
     summary = checked.select(
         "page_id",
         "run_id",
         "term",
         "http_status",
-        doc.isNotNull().alias("parsed"),
+        parsed.alias("parsed"),
         is_obj.alias("is_object"),
         F.when(is_obj, F.coalesce(J.length("studies_array"), F.lit(0))).cast("int").alias("studies"),
         "reason",

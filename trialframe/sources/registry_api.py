@@ -64,6 +64,23 @@ def next_token(body: str) -> str | None:
     return token if isinstance(token, str) and token else None
 
 
+def complete(body: str) -> bool:
+    """Whether a response arrived whole: a cut-off one is not valid JSON."""
+    try:
+        json.loads(body)
+    except ValueError:
+        return False
+    return True
+
+
+def fetch(get, url: str) -> tuple[int, str]:
+    """One request; a lost connection or a timeout counts as status 504 with the error as its text."""
+    try:
+        return get(url)
+    except OSError as error:
+        return 504, str(error)
+
+
 class TermPartition(InputPartition):
     def __init__(self, term_id: int, term: str, field: str, page_size: int):
         super().__init__(term_id)
@@ -97,12 +114,12 @@ class RegistryReader(DataSourceReader):
         while True:
             seq += 1
             url = request_url(self.base_url, partition.field, partition.term, partition.page_size, token)
-            status, body = get(url)
+            status, body = fetch(get, url)
             attempt = 0
-            while status in RETRY_STATUSES and attempt < self.retries:
+            while (status in RETRY_STATUSES or (status == 200 and not complete(body))) and attempt < self.retries:
                 attempt += 1
                 time.sleep(self.backoff * 2 ** (attempt - 1))
-                status, body = get(url)
+                status, body = fetch(get, url)
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             page_id = f"{self.run_id}-{partition.term_id:03d}-{seq:06d}"
             yield (page_id, self.run_id, partition.term, url, int(status), fetched_at, body)

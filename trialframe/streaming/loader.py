@@ -37,6 +37,8 @@ from trialframe.sources.tables import RAW_PAGES_SCHEMA
 CURRENT_COLUMNS = ["nct_id", "record_id", "ingestion_run_id", "source_updated_at", "merged_through"]
 # Deltas folded into a new base of the current-studies table.
 COMPACT_EVERY = 16
+# Page files per micro-batch, so that a backlog is worked off in bounded batches.
+FILES_PER_BATCH = 256
 
 
 def page_stream(
@@ -203,7 +205,7 @@ class StreamingLoader:
         current = H.current_rows(rows.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at"))
         return current.withColumn("merged_through", F.lit(through).cast("bigint"))
 
-    def run(self, source: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+    def run(self, source: str, glob: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
         """Process every page file available now, then stop."""
         self.start_mark()
         stream = page_stream(self.spark, source, glob, max_files_per_trigger)
