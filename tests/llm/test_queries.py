@@ -43,3 +43,7 @@ def test_pipeline_on_odd_and_on_empty_tables(spark, data_root, scratch):
     assert corpus_pipeline.run(spark, scratch).count() == 0
     for job in [*JOBS, Q.documents_with_test_items]:
         assert job(spark, scratch).count() == 0, job.__name__
+
+
+def test_mixing_repeats_documents_and_drops_none(spark, data_root):
+    assert Q.mixing_rates(spark, f"{data_root}/sf0.01").where("copies < 1").count() == 0

@@ -25,6 +25,7 @@ SIZE = 1 << 16
 TRAINING_ROWS = 3000
 STEPS = 30
 TOLERANCE = 1e-4
+NEARLY_WHOLE = 0.95
 # Targets are the domains' own shares to this power, which lifts the small ones.
 FLATTEN = 0.7
 
@@ -133,7 +134,9 @@ def fit_rates(known: DataFrame, shares: np.ndarray | None = None) -> DataFrame:
 def copies(rate: Column) -> Column:
     """Whole copies of a document: the rate rounded up or down by its id, so that the mean is the rate."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    return F.floor(rate + draw).cast("int")
+    times = F.floor(rate + draw).cast("int")
+    # A rate that falls short of 1 by the fit's tolerance must not cost a document.
+    return F.when(rate >= NEARLY_WHOLE, F.greatest(times, F.lit(1))).otherwise(times)
 
 
 def mixing_rates(docs: DataFrame, model: DomainModel, shares: np.ndarray | None = None) -> DataFrame:

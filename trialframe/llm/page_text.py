@@ -58,7 +58,8 @@ class PageTree(HTMLParser):
         self.open = [0]
         self.in_link = False
         self.runs: list[tuple[int, str]] = []
-        self.feed(html)
+        # A tag that the page's end cuts off is no text.
+        self.feed(re.sub(r"<[/!a-zA-Z][^<>]*$", "", html))
         self.close()
 
     def _end(self, tags: tuple[str, ...], within: frozenset[str] = frozenset()) -> None:
