@@ -172,6 +172,8 @@ def test_scores_against_exact_counts(spark):
     counts = Counter(w for i, ws in tokens.items() if i % 4 for w in ws)
     total, whole = sum(counts.values()), sum(counts.values()) + 0.1 * (len(counts) + 1)
     got = {r["doc_id"]: r for r in NG.with_word_base(docs, learnt, model).collect()}
+    alone = {r["doc_id"]: r["score"] for r in NG.score_texts(docs, model).collect()}
+    assert alone == pytest.approx({key: row["score"] for key, row in got.items()})
     for i, words in tokens.items():
         base = sum(np.log10((counts[w] + 0.1) / whole) for w in words)
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["train_tokens"] == total

@@ -11,11 +11,12 @@ lets it be broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,10 +156,10 @@ def read_counts(model: LogFrequencyFilter, keys: np.ndarray, order: int) -> np.n
     """Counts as the filter holds them: the middle of the level, 0 for an n-gram it does not hold."""
     block, names = _place(keys, len(model.bits))
     level, going = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    bits = model.bits.shape[1] * 8
+    size, every = model.bits.shape[1], model.bits.reshape(-1)
     while len(going):
-        at = _positions(names[going], order, int(level[going[0]]) + 1, bits)
-        there = (model.bits[block[going, None], at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
+        at = _positions(names[going], order, int(level[going[0]]) + 1, size * 8)
+        there = (every.take(block[going, None] * size + (at >> 3)) >> (7 - (at & 7)).astype(np.uint8)) & 1
         going = going[there.all(axis=1)]
         level[going] += 1
     low = model.least[block, order - 1] * GROWTH ** np.maximum(level - 1, 0)
@@ -167,23 +168,47 @@ def read_counts(model: LogFrequencyFilter, keys: np.ndarray, order: int) -> np.n
     return np.where(level > 0, middle, 0.0)
 
 
-def log_probabilities(model: LogFrequencyFilter, texts: list[np.ndarray]) -> np.ndarray:
+class Chunk(NamedTuple):
+    """Several texts as one run of words: where each text starts, and every word's place among the distinct ones."""
+
+    starts: np.ndarray
+    words: np.ndarray
+    distinct: np.ndarray
+    place: np.ndarray
+
+
+def chunks(texts: Iterable[np.ndarray]) -> Iterator[Chunk]:
+    """The tokens of ``texts``, joined until about half of CHUNK words are together."""
+
+    def joined(held: list[np.ndarray]) -> Chunk:
+        words = np.concatenate(held)
+        return Chunk(np.cumsum([0, *map(len, held)])[:-1], words, *np.unique(words, return_inverse=True))
+
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= CHUNK // 2:
+            yield joined(held)
+            held, size = [], 0
+    if held:
+        yield joined(held)
+
+
+def log_probabilities(model: LogFrequencyFilter, texts: Chunk) -> np.ndarray:
     """log10 probability of the tokens of each text.
 
     A text comes from one of two sources, equally likely beforehand: words
     drawn one by one, or words that follow their neighbour, whose chance mixes
     the share of the pair among its first word with that of the word alone.
     """
-    starts = np.cumsum([0, *map(len, texts)])[:-1]
-    words = np.concatenate(texts)
-    distinct, place = np.unique(words, return_inverse=True)
-    seen = read_counts(model, distinct, 1)[place]
+    seen = read_counts(model, texts.distinct, 1)[texts.place]
     alone = (seen + 0.1) / (model.tokens + 0.1 * (model.words + 1))
-    pairs, which = np.unique(ngrams(words, 2), return_inverse=True)
+    pairs, which = np.unique(ngrams(texts.words, 2), return_inverse=True)
     follows = np.minimum(read_counts(model, pairs, 2)[which] / np.maximum(seen[:-1], 1), 1.0)
     chained = np.append(alone[:1], PAIR_WEIGHT * follows + (1 - PAIR_WEIGHT) * alone[1:])
-    chained[starts] = alone[starts]
-    singly, linked = (np.add.reduceat(np.log(p), starts) for p in (alone, chained))
+    chained[texts.starts] = alone[texts.starts]
+    singly, linked = (np.add.reduceat(np.log(p), texts.starts) for p in (alone, chained))
     return (np.logaddexp(singly, linked) - np.log(2)) / np.log(10)
 
 
@@ -192,15 +217,7 @@ def score_texts(docs: DataFrame, model: LogFrequencyFilter) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pd.Series) -> pd.Series:
-        scores, held, size = [], [], 0
-        for text in texts:
-            held.append(tokens(text))
-            size += len(held[-1])
-            if size >= CHUNK // 2:
-                scores.append(log_probabilities(shared.value, held))
-                held, size = [], 0
-        if held:
-            scores.append(log_probabilities(shared.value, held))
+        scores = [log_probabilities(shared.value, chunk) for chunk in chunks(map(tokens, texts))]
         return pd.Series(np.concatenate(scores or [np.empty(0)]))
 
     return docs.withColumn("score", F.pandas_udf(score, "double")(text_bytes()))
@@ -234,16 +251,24 @@ def _total(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"part": rows["part"], "words": rows["words"], "counts": answers})
 
 
-def _score_exactly(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    words = np.concatenate([np.frombuffer(w, np.uint64) for w in answers["words"]] or [np.empty(0, np.uint64)])
-    counts = np.concatenate([np.frombuffer(c, np.int64) for c in answers["counts"]] or [np.empty(0, np.int64)])
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    rows = []
-    for key, text, score in zip(docs["id"], docs["text"], docs["score"]):
-        seen = counts[np.searchsorted(words, tokens(text))]
-        rows.append((key, score, len(seen), int((seen > 0).sum()), float(np.log10(seen + 0.1).sum())))
-    return pd.DataFrame(rows, columns=["id", "score", "n_tokens", "n_known", "mass"])
+def _score_group(shared: Broadcast):
+    """The model's score of each text of a group beside its known words and the exact base."""
+
+    def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        words = np.concatenate([np.frombuffer(w, np.uint64) for w in answers["words"]] or [np.empty(0, np.uint64)])
+        counts = np.concatenate([np.frombuffer(c, np.int64) for c in answers["counts"]] or [np.empty(0, np.int64)])
+        order = np.argsort(words)
+        words, counts = words[order], counts[order]
+        found = []
+        for chunk in chunks(map(tokens, docs["text"])):
+            seen = counts[np.searchsorted(words, chunk.distinct)]
+            known = np.add.reduceat((seen > 0).astype(np.int64)[chunk.place], chunk.starts)
+            mass = np.add.reduceat(np.log10(seen + 0.1)[chunk.place], chunk.starts)
+            sizes = np.diff(np.append(chunk.starts, len(chunk.words)))
+            found.append(pd.DataFrame({"score": log_probabilities(shared.value, chunk), "n_tokens": sizes, "n_known": known, "mass": mass}))
+        return pd.concat(found, ignore_index=True).assign(id=docs["id"].to_numpy())[["id", "score", "n_tokens", "n_known", "mass"]]
+
+    return score
 
 
 def with_word_base(docs: DataFrame, learn: Column, model: LogFrequencyFilter) -> DataFrame:
@@ -254,14 +279,13 @@ def with_word_base(docs: DataFrame, learn: Column, model: LogFrequencyFilter) ->
     and the counting tasks answer; no word list is ever in one place.
     """
     parts = partitions(docs.sparkSession)
-    asked = docs.select("doc_id", "text", learn.alias("_learn"))
-    texts = score_texts(asked, model).select(
-        document_id(), text_bytes().alias("text"), "score", F.coalesce("_learn", F.lit(False)).alias("learn")
+    texts = docs.select(
+        document_id(), text_bytes().alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     ).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
     wanted = texts.groupBy("part").applyInPandas(_words_of(parts), "bucket int, part int, words binary, counts binary")
     answers = wanted.groupBy("bucket").applyInPandas(_total, "part int, words binary, counts binary")
     scored = texts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(
-        _score_exactly, "id long, score double, n_tokens long, n_known long, mass double"
+        _score_group(docs.sparkSession.sparkContext.broadcast(model)), "id long, score double, n_tokens long, n_known long, mass double"
     )
     whole = F.lit(model.tokens + 0.1 * (model.words + 1))
     return scored.select(
