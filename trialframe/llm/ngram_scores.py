@@ -145,7 +145,8 @@ def train_filter(docs: DataFrame, filter_bits: int = FILTER_BITS) -> LogFrequenc
     built = counts.groupBy("block").applyInPandas(_build(bits), "block int, bits binary, least array<int>, tokens long, words long")
     blocks, least = np.zeros((count, bits // 8), np.uint8), np.ones((count, 2), np.int64)
     total, words = 0, 0
-    for row in built.toLocalIterator():
+    # The blocks have filter_bits in all; collected at once, they are built side by side.
+    for row in built.collect():
         blocks[row["block"]] = np.frombuffer(row["bits"], np.uint8)
         least[row["block"]] = row["least"]
         total, words = total + row["tokens"], words + row["words"]
