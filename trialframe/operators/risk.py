@@ -13,7 +13,7 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ from trialframe.operators import silver as S
 
 DOC = "doc"
 NUMERIC_FEATURES = ["log_sites", "log_countries", "log_conditions", "log_enrollment", "enrollment_missing"]
+# Tokens are hashed: every one counts, and no vocabulary is gathered.
+TOKEN_FEATURES = 1 << 14
 
 
 def risk_features(docs: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def risk_features(docs: DataFrame) -> DataFrame:
 def risk_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="token_vec", binary=True),
+            HashingTF(inputCol="tokens", outputCol="token_vec", binary=True, numFeatures=TOKEN_FEATURES),
             VectorAssembler(inputCols=["token_vec", *NUMERIC_FEATURES], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
         ]
