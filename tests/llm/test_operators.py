@@ -186,6 +186,16 @@ def test_scores_against_exact_counts(spark):
     assert (np.abs(read - exact) <= 0.2 * exact + 0.5).mean() > 0.97
 
 
+def test_filter_holds_every_pair_and_grows_with_the_texts(spark):
+    rng = random.Random(11)
+    texts = [" ".join(f"u{rng.randrange(3000)}" for _ in range(400)) for _ in range(20)]
+    few, all_ = (NG.train_filter(_documents(spark, list(enumerate(texts[:n])))) for n in (5, 20))
+    pairs = np.unique(np.concatenate([NG.ngrams(NG.tokens(t.encode()), 2) for t in texts]))
+    assert (NG.read_counts(all_, pairs, 2) > 0).all()
+    small, large = (m.table.selectExpr("sum(octet_length(bits))").first()[0] for m in (few, all_))
+    assert large > 3 * small
+
+
 def test_mixing_meets_the_targets(spark):
     rng = np.random.default_rng(9)
     members = [(i, int(n), [float(p), float(1 - p)]) for i, (n, p) in enumerate(zip(rng.integers(0, 90, 400), rng.beta(0.2, 0.6, 400)))]
