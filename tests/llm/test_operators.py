@@ -163,6 +163,25 @@ def test_test_items_are_found_inside_long_documents(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == sorted(expected) and len(expected) > 10
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    rng = random.Random(12)
+    # Made-up questions of one to ten words, each in every third document.
+    items = [(n * 10 + i, " ".join(f"q{n}x{i}x{j}" for j in range(n))) for n in range(1, 11) for i in range(3)]
+    rows, expected = [], set()
+    for key in range(45):
+        words = [f"v{rng.randrange(900)}" for _ in range(rng.randint(520, 4000))]
+        for item, text in items:
+            if item % 3 == key % 3:
+                at = rng.randrange(len(words) // 20) * 20
+                words[at:at] = [*text.upper().split(), *["then"] * (20 - len(text.split()))]
+                expected.add((key, item))
+        rows.append((key, " ".join(words)))
+    table = spark.createDataFrame([*items, (500, "q1x0x0 q1x0x0"), (501, "never there")], "item_id long, text string")
+    got = BO.contaminated(_documents(spark, rows), table).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == sorted(expected)
+    assert all(r["containment"] == 1 for r in got)
+
+
 def test_scores_against_exact_counts(spark):
     rows = list(enumerate(_texts(8)))
     docs = _documents(spark, rows)
