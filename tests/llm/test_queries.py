@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trialframe.llm import queries as Q
+from trialframe.llm import toxicity
 
 JOBS = [
     Q.shards, Q.documents_without_repeats, Q.main_texts, Q.toxic_documents, Q.document_quality, Q.document_probabilities,
@@ -35,6 +36,18 @@ def test_toxic_documents_are_told_from_clean_ones(spark, data_root):
     assert found > 0.85 and clean_flagged < 0.01
 
 
+def test_toxic_documents_are_told_apart_when_held_out(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs, labels = Q.table(spark, folder, "documents"), Q.table(spark, folder, "labels").withColumnRenamed("toxic", "truth")
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train_toxicity(docs, labels.where(~unseen), "truth")
+    rows = toxicity.toxicity_scores(docs, model).join(labels.where(unseen), "doc_id")
+    found, clean_flagged = rows.agg(
+        F.avg(F.when(F.col("truth") == 1, F.col("toxic").cast("int"))), F.avg(F.when(F.col("truth") == 0, F.col("toxic").cast("int")))
+    ).first()
+    assert found > 0.85 and clean_flagged < 0.03
+
+
 def test_pipeline_on_odd_and_on_empty_tables(spark, data_root, scratch):
     kept = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert kept.count() > 0 and {"doc_id", "text", "shard", "slot"} <= set(kept.columns)
