@@ -1,15 +1,17 @@
 """Jobs over whole tables: held-out accuracy, odd rows, empty tables and the pipeline."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from trialframe.llm import queries as Q
 from trialframe.llm import toxicity
+from trialframe.llm.reference_sql import RANKED_DOCUMENTS
 
 JOBS = [
     Q.shards, Q.documents_without_repeats, Q.main_texts, Q.toxic_documents, Q.document_quality, Q.document_probabilities,
-    Q.near_duplicate_vectors, Q.near_duplicate_documents, Q.mixing_rates,
+    Q.near_duplicate_vectors, Q.near_duplicate_documents, Q.mixing_rates, Q.document_languages,
 ]
 
 
@@ -54,9 +56,24 @@ def test_pipeline_on_odd_and_on_empty_tables(spark, data_root, scratch):
     for name in ("documents", "labels", "benchmark", "embeddings", "pages"):
         Q.table(spark, f"{data_root}/sf0.001", name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
-    for job in [*JOBS, Q.documents_with_test_items]:
+    for job in [*JOBS, Q.documents_with_test_items, Q.ranked_documents]:
         assert job(spark, scratch).count() == 0, job.__name__
 
 
+def test_languages_of_held_out_documents(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    rows = Q.document_languages(spark, folder).where("held_out").join(Q.table(spark, folder, "documents"), "doc_id")
+    assert rows.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.99
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_ranked_documents_match_reference_sql(spark, data_root, tables):
+    got = sorted(tuple(row) for row in Q.ranked_documents(spark, f"{data_root}/{tables}").collect())
+    with duckdb.connect() as con:
+        for name in ("documents", "benchmark"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_root}/{tables}/{name}.parquet'")
+        assert got == sorted(con.execute(RANKED_DOCUMENTS).fetchall())
+
+
 def test_mixing_repeats_documents_and_drops_none(spark, data_root):
     assert Q.mixing_rates(spark, f"{data_root}/sf0.01").where("copies < 1").count() == 0

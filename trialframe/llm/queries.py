@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 import trialframe
 from trialframe.llm import (
     benchmark_overlap,
+    language_network,
     mixing,
     near_duplicates,
     near_vectors,
     ngram_scores,
     page_text,
     quality,
+    ranked_search,
     repeated_passages,
     sharding,
     toxicity,
@@ -117,6 +119,18 @@ def documents_with_test_items(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_overlap.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, of all documents."""
+    return ranked_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a network that three quarters of them have trained."""
+    docs = table(spark, folder, "documents")
+    found = language_network.predict_languages(docs, language_network.train_network(docs.where(_fold(4) != 2)))
+    return found.withColumn("held_out", _fold(4) == 2).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     return quality.keep_good(docs, quality.train_quality(docs, table(spark, folder, "labels")))
