@@ -70,9 +70,10 @@ def _sample(docs: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray]:
     """Windows and labels of about SAMPLE_TEXTS texts, as many of each label where there are enough."""
     known = docs.select("doc_id", F.col(label).cast("string").alias("label"), text_bytes().alias("text"))
     known = known.where("doc_id is not null and label is not null and length(text) > 0")
-    counts = known.groupBy("label").count()
+    # The labels are the network's answers, so their counts are as few as those.
+    counts = known.groupBy("label").count().collect()
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000))
-    share = F.lit(1_000_000 * SAMPLE_TEXTS / max(counts.count(), 1)) / F.col("count")
+    shares = [F.lit(value) for name, count in counts for value in (name, 1_000_000 * SAMPLE_TEXTS / len(counts) / count)]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -83,7 +84,7 @@ def _sample(docs: DataFrame, label: str) -> tuple[np.ndarray, np.ndarray]:
                 found += [(key, named, rows[place].tobytes()) for place in picked]
             yield pd.DataFrame(found, columns=["key", "label", "bytes"])
 
-    picked = known.join(counts, "label").where(draw < share).select("doc_id", "text", "label")
+    picked = known.where(draw < F.create_map(*shares)[F.col("label")]) if counts else known
     sample = picked.mapInPandas(cut, "key string, label string, bytes binary").toPandas().sort_values(["key", "bytes"])
     rows = np.frombuffer(b"".join(sample["bytes"]), np.uint8).reshape(-1, WINDOW)
     return rows, sample["label"].to_numpy()
