@@ -144,4 +144,4 @@ def test_registered_table_sees_loaded_runs(spark, scratch):
         "SELECT ingestion_run_id, count(*) AS n FROM snapshots_under_test GROUP BY ingestion_run_id"
     ).collect()
     assert [(r["ingestion_run_id"], r["n"]) for r in rows] == [("20261005T040007Z", 2)]
-    spark.sql("DROP TABLE snapshots_under_test")
+    spark.sql("DROP VIEW snapshots_under_test")

@@ -132,11 +132,11 @@ def test_unchanged_when_equal_as_json(spark):
 def test_build_twice_gives_same_tables(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     first = {r["table_name"]: r["rows"] for r in build_layers(spark, folder, folder, scratch, loaded_at=LOADED).collect()}
-    first_build = latest_build(spark, scratch)
+    first_build = latest_build(spark, scratch)["build_id"]
     appended = B.read_bronze(spark, f"{scratch}/raw_studies").count()
     silver_first = sorted(tuple(r) for r in read_layer(spark, scratch, "silver_studies").collect())
     second = {r["table_name"]: r["rows"] for r in build_layers(spark, folder, folder, scratch, loaded_at=LOADED).collect()}
-    assert latest_build(spark, scratch) != first_build
+    assert latest_build(spark, scratch)["build_id"] != first_build
     assert first == second and len(first) == 16
     assert B.read_bronze(spark, f"{scratch}/raw_studies").count() == appended
     assert sorted(tuple(r) for r in read_layer(spark, scratch, "silver_studies").collect()) == silver_first

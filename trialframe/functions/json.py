@@ -104,7 +104,11 @@ def object_or_empty(value: Column) -> Column:
 
 
 def kind(value: Column) -> Column:
-    """JSON kind: object, array, string, integer, float, boolean or null."""
+    """JSON kind: object, array, string, integer, float, boolean or null.
+
+    A number written with a fraction or exponent, such as ``1.0``, is a float.
+    It is held as a decimal; only integers too long for a BIGINT are as well.
+    """
     scalar = F.schema_of_variant(value)
     return (
         F.when(value.isNull(), F.lit(None).cast("string"))
@@ -114,7 +118,7 @@ def kind(value: Column) -> Column:
         .when(scalar == "STRING", "string")
         .when(scalar == "BOOLEAN", "boolean")
         .when(scalar.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(scalar.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
+        .when(scalar.rlike(r"^DECIMAL\((19|[2-9]\d),0\)$"), "integer")
         .otherwise("float")
     )
 

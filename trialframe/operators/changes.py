@@ -68,7 +68,7 @@ def upsert_current_studies(pages: DataFrame, raw: DataFrame) -> DataFrame:
     keys = L.study_keys(pages)
     outcomes = L.load_outcomes(keys, raw, L.landing_runs(pages))
     inserted = outcomes.where(F.col("outcome") == "inserted").select("run_id", "nct_id", "page_id", "position")
-    with_ids = L.assign_record_id(inserted, raw)
+    with_ids = L.assign_record_id(inserted, L.largest_record_id(raw))
     details = keys.select("page_id", "position", "source_updated_at").join(
         landed_digests(pages).select("page_id", "position", "digest"), ["page_id", "position"]
     )

@@ -84,10 +84,13 @@ def skip_loaded(survivors: DataFrame, stored: DataFrame, runs: list[str] | None
     )
 
 
-def assign_record_id(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Record ids above every stored one, increasing with (run_id, page_id, position)."""
-    base = stored.agg(F.max("record_id")).first()[0] or 0
-    return ordered_index(rows, ["run_id", "page_id", "position"], base, name="record_id")
+def largest_record_id(stored: DataFrame) -> int:
+    return stored.agg(F.max("record_id")).first()[0] or 0
+
+
+def assign_record_id(rows: DataFrame, counted_from: int) -> DataFrame:
+    """Record ids above ``counted_from``, increasing with (run_id, page_id, position)."""
+    return ordered_index(rows, ["run_id", "page_id", "position"], counted_from, name="record_id")
 
 
 def stamp_run(studies: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -167,15 +170,15 @@ def staged_studies(pages: DataFrame) -> DataFrame:
     return P.once_per_study(rows)
 
 
-def inserted_rows(staged: DataFrame, outcomes: DataFrame, stored: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """The new raw-table rows for the studies labelled 'inserted', with new record ids.
+def inserted_rows(staged: DataFrame, outcomes: DataFrame, counted_from: int, loaded_at: dt.datetime) -> DataFrame:
+    """The new raw-table rows for the studies labelled 'inserted', with record ids above ``counted_from``.
 
     ``staged`` comes from :func:`staged_studies`. ``outcomes`` must be
     materialised before the raw table changes, or a second evaluation would
     see the new rows as already stored.
     """
     inserted = outcomes.where(F.col("outcome") == "inserted").select("run_id", "nct_id", "page_id", "position")
-    ids = assign_record_id(inserted, stored).select("page_id", "position", "record_id")
+    ids = assign_record_id(inserted, counted_from).select("page_id", "position", "record_id")
     return staged.join(ids, ["page_id", "position"]).select(
         "record_id",
         "nct_id",

@@ -47,7 +47,8 @@ def scan_by_key(
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
     types = {f.name: f.dataType for f in df.schema.fields}
-    tagged = df.repartitionByRange(parts, key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # Range partitioning reads its input twice: keep what was computed for the first time.
+    tagged = df.checkpoint().repartitionByRange(parts, key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
 
     scan = Window.partitionBy("_part", key).orderBy(*order)
     local = {f"prev_{c}": F.lag(c).over(scan) for c in lags}

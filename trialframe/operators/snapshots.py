@@ -28,7 +28,7 @@ def with_update_date(raw: DataFrame) -> DataFrame:
     return raw.withColumn("update_date", parse_date(F.col("source_updated_at")))
 
 
-def _current_rank() -> Column:
+def current_rank() -> Column:
     """Newest parsed update date first (unknown dates last), then newest run, then record id."""
     update = F.col("update_date")
     return F.struct(update.isNotNull(), F.coalesce(update, F.lit("0001-01-01").cast("date")), F.col("ingestion_run_id"), F.col("record_id"))
@@ -44,7 +44,7 @@ def current_rows(raw: DataFrame, with_payload: bool = False, extra: list[str] |
         fields.append("source_payload")
     fields += list(extra or [])
     ranked = with_update_date(raw)
-    winners = ranked.groupBy("nct_id").agg(F.max_by(F.struct(*fields), _current_rank()).alias("w"))
+    winners = ranked.groupBy("nct_id").agg(F.max_by(F.struct(*fields), current_rank()).alias("w"))
     return winners.select("nct_id", *[F.col(f"w.{f}").alias(f) for f in fields])
 
 

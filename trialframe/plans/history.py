@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from trialframe.operators import snapshots as H
+from trialframe.operators import timeline as T
 from trialframe.plans.current import silver_studies
 from trialframe.session import prepare
 from trialframe.sources.tables import raw_studies
@@ -49,6 +50,24 @@ def results_lag(spark: SparkSession, folder: str) -> DataFrame:
     return H.results_lag(raw_studies(spark, folder), silver_studies(spark, folder))
 
 
+def status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """How many studies stood in each overall status after every load run."""
+    prepare(spark)
+    return T.status_timeline(raw_studies(spark, folder))
+
+
+def study_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a study's main fields from one stored snapshot to the next, with the old and the new value."""
+    prepare(spark)
+    return T.study_change_log(raw_studies(spark, folder))
+
+
+def field_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each load run lack each main field, with an alarm when far more do than before."""
+    prepare(spark)
+    return T.field_completeness(raw_studies(spark, folder))
+
+
 def update_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored study: distinct update dates, first and last, and the mean gap."""
     prepare(spark)

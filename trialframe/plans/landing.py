@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.operators import changes as C
+from trialframe.operators import coverage as V
 from trialframe.operators import landing as L
 from trialframe.operators import profiling as N
 from trialframe.operators import projections as R
 from trialframe.operators import snapshots as H
 from trialframe.plans import load as LD
 from trialframe.session import prepare, work_dir
+from trialframe.sources import page_files
 from trialframe.sources import pages as P
-from trialframe.sources.tables import raw_pages, raw_studies
+from trialframe.sources.tables import raw_pages, raw_studies, search_terms
 
 STAMP_TIME = dt.datetime(2026, 12, 1, 5, 6, 7, tzinfo=dt.timezone.utc)
 HISTORY_RUN = "20261005T040007Z"
@@ -72,7 +74,7 @@ def assign_record_id(spark: SparkSession, folder: str) -> DataFrame:
     stored = raw_studies(spark, folder)
     pages = _pages(spark, folder)
     rows = L.skip_loaded(L.dedupe_in_run(L.study_keys(pages)), stored, L.landing_runs(pages))
-    return L.assign_record_id(rows, stored).select("run_id", "nct_id", "record_id")
+    return L.assign_record_id(rows, L.largest_record_id(stored)).select("run_id", "nct_id", "record_id")
 
 
 def stamp_run(spark: SparkSession, folder: str, loaded_at: dt.datetime = STAMP_TIME) -> DataFrame:
@@ -223,9 +225,45 @@ def build_layers(spark: SparkSession, folder: str) -> DataFrame:
     return build(spark, folder, folder, work_dir(spark, "build"))
 
 
+def _coverage(spark: SparkSession, folder: str) -> DataFrame:
+    path = work_dir(spark, "coverage")
+    V.page_coverage(_pages(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def fetch_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing run and search term: requests left unanswered, whether the list's end was reached, and its own studies."""
+    active = [row["term"] for row in search_terms(spark, folder).where("active").select("term").distinct().collect()]
+    return V.fetch_coverage(_coverage(spark, folder), active)
+
+
+def delisted_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Studies that a search term used to bring and its later complete fetches no longer do."""
+    return V.delisted_studies(_coverage(spark, folder))
+
+
+def refresh_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the tables from ``raw_studies``, then load the landed pages and report what that changes in each table."""
+    from trialframe.plans import build
+
+    pages, stored, root = _pages(spark, folder), raw_studies(spark, folder), work_dir(spark, "refresh")
+    build.build_tables(spark, root, stored)
+    return build.refresh_layers(spark, pages, root, stored)
+
+
+def load_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the fetched pages as files with a manifest, load from those alone, and list the rows appended."""
+    root = work_dir(spark, "files")
+    page_files.save_pages(_pages(spark, folder), f"{root}/landed")
+    load = LD.load_saved_pages(
+        spark, f"{root}/landed", f"{root}/raw_studies", f"{root}/outcomes", prior=raw_studies(spark, folder)
+    )
+    return load.inserted.select(
+        "nct_id", F.col("run_id").alias("ingestion_run_id"), "page_id", "position", "source_updated_at"
+    )
+
+
 def land_pages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write each distinct landed page's body to one file per page; report what was written."""
-    from trialframe.sources.page_files import land_pages as land
-
-    written = land(_pages(spark, folder), root or work_dir(spark, "pages"))
+    written = page_files.land_pages(_pages(spark, folder), root or work_dir(spark, "pages"))
     return written.select("page_id", "run_id", "chars")

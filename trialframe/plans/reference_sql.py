@@ -575,6 +575,42 @@ SELECT page_id, position::INTEGER AS position, nct_id,
 FROM keyed"""
 
 # Query name -> reference SQL, for the jobs checked against DuckDB.
+# Every snapshot cleaned as the cleaned tables clean current ones.
+ALL_SILVER = f"""{CURRENT.split('ranked AS')[0]}
+cur AS (SELECT *, CASE WHEN json_valid(source_payload) THEN source_payload::JSON END AS p FROM dated),{SILVER},
+stored AS (SELECT silver.*, ingestion_run_id FROM silver JOIN dated USING (record_id))"""
+COMPARED = (
+    "brief_title overall_status study_type start_date primary_completion_date completion_date "
+    "lead_sponsor_name lead_sponsor_class enrollment has_results"
+).split()
+
+STATUS_TIMELINE = f"""WITH {ALL_SILVER},
+runs AS (SELECT DISTINCT ingestion_run_id AS run_id FROM raw_studies),
+stood AS (
+  SELECT run_id, overall_status, row_number() OVER (
+    PARTITION BY run_id, nct_id ORDER BY last_update_date DESC NULLS LAST, ingestion_run_id DESC, record_id DESC) AS rn
+  FROM runs JOIN stored ON ingestion_run_id <= run_id)
+SELECT run_id, overall_status, count(*) AS studies FROM stood WHERE rn = 1 GROUP BY ALL"""
+
+STUDY_CHANGE_LOG = f"WITH {ALL_SILVER}\n" + " UNION ALL ".join(
+    f"""SELECT nct_id, record_id, ingestion_run_id, '{name}' AS field, old_value, new_value FROM (
+  SELECT *, {name}::VARCHAR AS new_value, lag({name}::VARCHAR) OVER loads AS old_value, row_number() OVER loads AS n FROM stored
+  WINDOW loads AS (PARTITION BY nct_id ORDER BY ingestion_run_id, record_id))
+WHERE n > 1 AND old_value IS DISTINCT FROM new_value"""
+    for name in COMPARED
+)
+
+FIELD_COMPLETENESS = f"""WITH {ALL_SILVER},
+counted AS (""" + " UNION ALL ".join(
+    f"SELECT ingestion_run_id AS run_id, '{name}' AS field, count(*) AS n, count(*) - count({name}) AS m FROM stored GROUP BY ALL"
+    for name in [*COMPARED, "last_update_date"]
+) + """),
+summed AS (SELECT *, sum(n) OVER before AS n0, sum(m) OVER before AS m0 FROM counted
+  WINDOW before AS (PARTITION BY field ORDER BY run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+scored AS (SELECT *, (m + m0) / (n + n0) AS p,
+  CASE WHEN m + m0 > 0 AND m + m0 < n + n0 THEN (m / n - m0 / n0) / sqrt(p * (1 - p) * (1 / n + 1 / n0)) END AS z FROM summed)
+SELECT run_id, field, n AS rows, m AS missing, z, coalesce(z > 3 AND m >= 5, false) AS alarm FROM scored"""
+
 REFERENCE_SQL = {
     "current_studies": CURRENT_STUDIES,
     "silver_studies": SILVER_STUDIES,
@@ -634,4 +670,7 @@ REFERENCE_SQL = {
     "module_availability": MODULE_AVAILABILITY,
     "stamp_run": STAMP_RUN,
     "conditions_keywords": CONDITIONS_KEYWORDS,
+    "status_timeline": STATUS_TIMELINE,
+    "study_change_log": STUDY_CHANGE_LOG,
+    "field_completeness": FIELD_COMPLETENESS,
 }

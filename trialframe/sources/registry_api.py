@@ -19,6 +19,7 @@ import datetime as dt
 import importlib
 import json
 import time
+from http.client import HTTPException
 from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,10 +75,10 @@ def complete(body: str) -> bool:
 
 
 def fetch(get, url: str) -> tuple[int, str]:
-    """One request; a lost connection or a timeout counts as status 504 with the error as its text."""
+    """One request; a lost connection, a timeout or a reply cut off in transfer counts as status 504 with the error as its text."""
     try:
         return get(url)
-    except OSError as error:
+    except (OSError, HTTPException, UnicodeDecodeError) as error:
         return 504, str(error)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from trialframe.operators import landing as L
 from trialframe.operators import snapshots as H
-from trialframe.plans.load import load_pages, now_utc
+from trialframe.plans.load import now_utc, run_load
 from trialframe.sources import bronze as B
 from trialframe.sources import pages as P
 from trialframe.sources.tables import RAW_PAGES_SCHEMA
@@ -73,14 +73,9 @@ def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def _versions(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-    """Complete ``<prefix>=N`` folders under ``root``: N -> folder of a finished attempt."""
-    found = {}
-    for name in _subfolders(spark, root, prefix):
-        attempt = _complete_attempt(spark, f"{root}/{name}")
-        if attempt:
-            found[int(name.split("=", 1)[1])] = attempt
-    return found
+def _numbers(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """N of the ``<prefix>=N`` folders under ``root``, largest first."""
+    return sorted((int(name.split("=", 1)[1]) for name in _subfolders(spark, root, prefix)), reverse=True)
 
 
 def _attempt() -> str:
@@ -128,21 +123,26 @@ class StreamingLoader:
         mark_path = f"{self.state_root}/start_mark"
         done = _complete_attempt(self.spark, mark_path)
         if done is None:
-            base = self.stored().agg(F.max("record_id")).first()[0] or 0
+            base = L.largest_record_id(self.stored())
             done = f"{mark_path}/{_attempt()}"
             self.spark.createDataFrame([(int(base),)], "record_id bigint").write.parquet(done)
         return self.spark.read.parquet(done).first()["record_id"]
 
+    def last_record_id(self) -> int:
+        """Largest record id given so far, from the start mark and the raw table's commit log: no table is read."""
+        return max(self.start_mark(), B.last_record_id(self.spark, self.bronze_path))
+
     def load_batch(self, batch: DataFrame, epoch: int, loaded_at: dt.datetime | None = None) -> None:
         batch = batch.persist()
         try:
-            load_pages(
+            run_load(
                 self.spark,
                 batch,
                 self.bronze_path,
                 f"{self.state_root}/outcomes/epoch={epoch}",
                 loaded_at or now_utc(),
                 prior=self.prior,
+                counted_from=self.last_record_id(),
             )
             if self.track_pages:
                 self._record_pages(batch, epoch)
@@ -164,12 +164,16 @@ class StreamingLoader:
     def _merged_parts(self, upto: int) -> tuple[list[str], int | None]:
         """Folders making up the current table after batch ``upto``: the newest base, then later deltas."""
         root = f"{self.state_root}/current"
-        bases = {v: f for v, f in _versions(self.spark, root, "base").items() if v <= upto}
-        base = max(bases) if bases else None
-        deltas = _versions(self.spark, root, "delta")
-        folders = ([bases[base]] if base is not None else []) + [
-            f for v, f in sorted(deltas.items()) if v <= upto and (base is None or v > base)
-        ]
+        base, folders = None, []
+        for number in _numbers(self.spark, root, "base"):
+            attempt = _complete_attempt(self.spark, f"{root}/base={number}") if number <= upto else None
+            if attempt:
+                base, folders = number, [attempt]
+                break
+        for number in reversed(_numbers(self.spark, root, "delta")):
+            if number <= upto and (base is None or number > base):
+                attempt = _complete_attempt(self.spark, f"{root}/delta={number}")
+                folders += [attempt] if attempt else []
         return folders, base
 
     def _merge_current(self, epoch: int) -> None:
@@ -180,15 +184,15 @@ class StreamingLoader:
         new base folds the deltas in. A batch writes only what changed.
         """
         root = f"{self.state_root}/current"
-        stored = self.stored()
         folders, base = self._merged_parts(epoch - 1)
         if folders:
-            merged = self.spark.read.parquet(*folders)
-            through = merged.agg(F.max("merged_through")).first()[0]
-            fresh = stored.where(F.col("record_id") > through)
+            # Only loads with rows beyond those merged are read.
+            through = self._merged_through(folders)
+            new_loads = [row["load"] for row in B.commits(self.spark, self.bronze_path) if row["last_record_id"] > through]
+            fresh = B.read_bronze(self.spark, self.bronze_path, loads=new_loads).where(F.col("record_id") > through)
         else:
-            fresh = stored
-        newest = stored.agg(F.max("record_id")).first()[0] or 0
+            fresh = self.stored()
+        newest = self.last_record_id()
         delta = H.current_rows(fresh.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at")).select(
             "nct_id", "record_id", "ingestion_run_id", "source_updated_at", F.lit(newest).cast("bigint").alias("merged_through")
         )
@@ -198,10 +202,13 @@ class StreamingLoader:
             parts, _ = self._merged_parts(epoch)
             self._current_of(parts).write.parquet(f"{root}/base={epoch}/{_attempt()}")
 
+    def _merged_through(self, folders: list[str]) -> int:
+        """The largest record id merged into the given folders."""
+        return self.spark.read.parquet(*folders).agg(F.max("merged_through")).first()[0] or 0
+
     def _current_of(self, folders: list[str]) -> DataFrame:
         """Current row per id over the given base and delta folders, with their merge watermark."""
-        rows = self.spark.read.parquet(*folders)
-        through = rows.agg(F.max("merged_through")).first()[0]
+        rows, through = self.spark.read.parquet(*folders), self._merged_through(folders)
         current = H.current_rows(rows.select("nct_id", "record_id", "ingestion_run_id", "source_updated_at"))
         return current.withColumn("merged_through", F.lit(through).cast("bigint"))
 
