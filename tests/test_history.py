@@ -167,3 +167,25 @@ def test_results_lag_is_measured_from_the_first_snapshot_with_results(spark):
     assert [tuple(r) for r in H.results_lag(raw_df(spark, rows), silver).collect()] == [
         ("A", dt.date(2024, 1, 1), dt.date(2024, 1, 11), 10, False)
     ]
+
+
+def test_repaired_table_keeps_its_constraints(spark, scratch):
+    from trialframe.plans import history
+    from trialframe.sources.bronze import read_bronze
+
+    good = study("A")
+    rows = [
+        snapshot(1, "A", good, "r1"), snapshot(2, "A", good | {"hasResults": True}, "r1"), snapshot(3, "A", good, "r2"),
+        snapshot(4, "A", '{"protocolSection": {}} {}', "r1"), snapshot(5, "B", study(7), "r1"), snapshot(6, "C", "[]", "r1"),
+        snapshot(0, "B", good, "r1"),
+    ]
+    raw_df(spark, rows).write.parquet(f"{scratch}/raw_studies.parquet")
+    report = history.repair_bronze(spark, scratch, f"{scratch}/out").collect()
+    assert {(r["record_id"], r["rule"], r["kept_record_id"]) for r in report} == {
+        (2, "study_run_unique", 1), (4, "payload_is_object", None), (6, "payload_is_object", None),
+        (5, "id_matches_payload", None), (0, "id_matches_payload", None),
+    }
+    kept, aside = read_bronze(spark, f"{scratch}/out/raw_studies"), spark.read.parquet(f"{scratch}/out/set_aside")
+    assert sorted(map(str, kept.union(aside.select(kept.columns)).collect())) == sorted(map(str, raw_df(spark, rows).select(kept.columns).collect()))
+    assert {r["violations"] for r in H.check_bronze(kept).collect()} == {0}
+    assert history.R.broken_rows(kept).count() == 0

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions import json as J
+from trialframe.functions.dates import parse_date
 from trialframe.functions.imaging import modality_flags
 from trialframe.functions.text import clean_code
 from trialframe.operators import silver as S
@@ -338,3 +339,24 @@ def sponsor_class_trends(docs: DataFrame) -> DataFrame:
     return counts.select(
         F.col("start_year").cast("int"), "lead_sponsor_class", "studies", (F.col("studies") - previous).alias("change")
     )
+
+
+def dashboard_cube(docs: DataFrame) -> DataFrame:
+    """Current studies for every combination of start year, status, phase label and country, with 'all' for any value.
+
+    A study adds one row to each combination it belongs to, so plain counts
+    are distinct studies; they are added up before the shuffle. A missing
+    value is null and a value like others.
+    """
+    found = countries()
+    year = F.date_format(parse_date(J.string_at(DOC, S.START)), "yyyy")
+    rows = docs.select(
+        year.alias("start_year"),
+        clean_code(J.string_at(DOC, S.STATUS)).alias("overall_status"),
+        phase_label().alias("phase_label"),
+        F.explode(F.array_append(F.when(F.size(found) > 0, found).otherwise(F.array(F.lit(None).cast("string"))), F.lit("all"))).alias("country"),
+    )
+    dimensions = ["start_year", "overall_status", "phase_label"]
+    for name in dimensions:
+        rows = rows.withColumn(name, F.explode(F.array(F.col(name), F.lit("all"))))
+    return rows.groupBy(*dimensions, "country").agg(F.count(F.lit(1)).alias("studies"))

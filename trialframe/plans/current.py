@@ -15,10 +15,11 @@ from trialframe.operators import names as NM
 from trialframe.operators import network as NW
 from trialframe.operators import quality as Q
 from trialframe.operators import risk as RK
+from trialframe.operators import search as SE
 from trialframe.operators import silver as S
 from trialframe.operators import snapshots as H
 from trialframe.session import prepare, work_dir
-from trialframe.sources.tables import raw_studies
+from trialframe.sources.tables import raw_studies, search_terms
 
 AS_OF_DATE = dt.date(2026, 12, 1)
 
@@ -31,6 +32,7 @@ CONDS = "conditionsModule"
 DESIGN = "designModule"
 ARMS = "armsInterventionsModule"
 SITES = "contactsLocationsModule"
+TEXTS = "descriptionModule"
 SILVER_MODULES = [IDENT, STATUS, SPONSORS, DESIGN]
 ALL_MODULES = [IDENT, STATUS, SPONSORS, CONDS, DESIGN, ARMS, SITES]
 
@@ -232,3 +234,19 @@ def sponsor_class_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Current studies per start year and lead sponsor class, with the change from the nearest earlier year.
     """
     return G.sponsor_class_trends(_docs(spark, folder, STATUS, SPONSORS))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """The table behind a filterable dashboard: current studies per start year, status, phase and country, totals included."""
+    path = work_dir(spark, "dashboard")
+    G.dashboard_cube(_docs(spark, folder, STATUS, DESIGN, SITES)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def search_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current study that matches an active search term, with a relevance score."""
+    terms = SE.term_words(search_terms(spark, folder).where("active"))
+    words = [row["word"] for row in terms.select("word").distinct().collect()]
+    path = work_dir(spark, "search")
+    SE.word_counts(_docs(spark, folder, IDENT, CONDS, ARMS, TEXTS), words).write.parquet(path)
+    return SE.search_studies(spark.read.parquet(path), terms)

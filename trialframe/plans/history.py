@@ -9,10 +9,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trialframe.operators import repair as R
 from trialframe.operators import snapshots as H
 from trialframe.operators import timeline as T
 from trialframe.plans.current import silver_studies
-from trialframe.session import prepare
+from trialframe.session import prepare, work_dir
+from trialframe.sources.bronze import seed_bronze
 from trialframe.sources.tables import raw_studies
 
 
@@ -22,6 +24,21 @@ def check_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return H.check_bronze(raw_studies(spark, folder))
 
 
+def repair_bronze(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Write the raw table without the rows that break its constraints, and those rows apart; list the latter.
+
+    Under ``output_root``: ``raw_studies``, clustered for look-ups by study id,
+    ``set_aside`` with whole rows and their rule, and ``report``. The original stays as it is.
+    """
+    prepare(spark)
+    raw, root = raw_studies(spark, folder), output_root or work_dir(spark, "repair")
+    R.broken_rows(raw).write.parquet(f"{root}/report")
+    report = spark.read.parquet(f"{root}/report")
+    raw.join(report.select("record_id", "rule"), "record_id").write.parquet(f"{root}/set_aside")
+    seed_bronze(spark, raw.join(report, "record_id", "left_anti"), f"{root}/raw_studies")
+    return report
+
+
 def freshness(
     spark: SparkSession,
     folder: str,

@@ -611,6 +611,46 @@ scored AS (SELECT *, (m + m0) / (n + n0) AS p,
   CASE WHEN m + m0 > 0 AND m + m0 < n + n0 THEN (m / n - m0 / n0) / sqrt(p * (1 - p) * (1 / n + 1 / n0)) END AS z FROM summed)
 SELECT run_id, field, n AS rows, m AS missing, z, coalesce(z > 3 AND m >= 5, false) AS alarm FROM scored"""
 
+DASHBOARD_CUBE = f"""{BASE},
+labels AS (SELECT s.nct_id, coalesce(string_agg(DISTINCT phase, '/' ORDER BY phase), 'NOT_REPORTED') AS label
+  FROM silver s LEFT JOIN phases USING (nct_id) GROUP BY ALL),
+hosts AS (SELECT DISTINCT s.nct_id, upper(trim(country)) AS host FROM silver s LEFT JOIN locations l
+  ON l.nct_id = s.nct_id AND trim(country) <> ''),
+rows AS (SELECT DISTINCT s.nct_id, unnest([strftime(start_date, '%Y'), 'all']) AS start_year, st.status AS overall_status,
+    ph.phase AS phase_label, c.country
+  FROM silver s JOIN labels USING (nct_id) JOIN hosts h USING (nct_id), unnest([s.overall_status, 'all']) st(status),
+    unnest([label, 'all']) ph(phase), unnest([host, 'all']) c(country))
+SELECT start_year, overall_status, phase_label, country, count(DISTINCT nct_id) AS studies FROM rows GROUP BY ALL"""
+
+_STRINGS = {
+    "cond": f"SELECT nct_id, {_str('e', '$')} AS s FROM condition_el",
+    "intr": f"SELECT nct_id, {_str('e', '$.name')} FROM intervention_el",
+    "term": f"SELECT nct_id, {_str('e', '$')} FROM keyword_el UNION ALL SELECT nct_id, {_str('p', PS + '.identificationModule.briefTitle')} FROM cur "
+    f"UNION ALL SELECT nct_id, {_str('p', PS + '.descriptionModule.briefSummary')} FROM cur",
+}
+_WORDS = r"regexp_extract_all(lower({}), '[\p{{L}}\p{{M}}\p{{N}}]+')"
+SEARCH_STUDIES = f"""{BASE},
+strings AS (SELECT 'cond' AS kind, * FROM ({_STRINGS['cond']}) UNION ALL SELECT 'intr', * FROM ({_STRINGS['intr']})
+  UNION ALL SELECT 'term', * FROM ({_STRINGS['cond']} UNION ALL {_STRINGS['intr']} UNION ALL {_STRINGS['term']})),
+held AS (SELECT kind, nct_id, unnest({_WORDS.format('s')}) AS word FROM strings),
+lengths AS (SELECT kind, nct_id, count(*) AS l FROM held GROUP BY ALL),
+totals AS (SELECT kind, count(*) AS n, avg(l) AS a FROM lengths GROUP BY ALL),
+counts AS (SELECT kind, nct_id, word, count(*) AS f FROM held GROUP BY ALL),
+holders AS (SELECT kind, word, count(*) AS d FROM counts GROUP BY ALL),
+wanted AS (SELECT DISTINCT term_id, term, CASE WHEN field IN ('cond', 'intr') THEN field ELSE 'term' END AS kind,
+    unnest({_WORDS.format('term')}) AS word, len(list_distinct({_WORDS.format('term')})) AS needed FROM search_terms WHERE active)
+SELECT term_id, term, nct_id, sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / a)) AS score
+FROM wanted JOIN counts USING (kind, word) JOIN holders USING (kind, word) JOIN totals USING (kind) JOIN lengths USING (kind, nct_id)
+GROUP BY term_id, term, nct_id, needed HAVING count(*) = needed"""
+
+REPAIR_BRONZE = f"""WITH judged AS (
+  SELECT *, CASE WHEN NOT json_valid(source_payload) OR json_type(source_payload) <> 'OBJECT' THEN 'payload_is_object'
+    WHEN nct_id IS DISTINCT FROM {_str('source_payload', PS + '.identificationModule.nctId')} THEN 'id_matches_payload' END AS broken
+  FROM raw_studies),
+sound AS (SELECT *, min(record_id) OVER (PARTITION BY nct_id, ingestion_run_id) AS first FROM judged WHERE broken IS NULL)
+SELECT record_id, nct_id, ingestion_run_id, broken AS rule, NULL::BIGINT AS kept_record_id FROM judged WHERE broken IS NOT NULL
+UNION ALL SELECT record_id, nct_id, ingestion_run_id, 'study_run_unique', first FROM sound WHERE record_id > first"""
+
 REFERENCE_SQL = {
     "current_studies": CURRENT_STUDIES,
     "silver_studies": SILVER_STUDIES,
@@ -670,6 +710,9 @@ REFERENCE_SQL = {
     "module_availability": MODULE_AVAILABILITY,
     "stamp_run": STAMP_RUN,
     "conditions_keywords": CONDITIONS_KEYWORDS,
+    "dashboard_cube": DASHBOARD_CUBE,
+    "search_studies": SEARCH_STUDIES,
+    "repair_bronze": REPAIR_BRONZE,
     "status_timeline": STATUS_TIMELINE,
     "study_change_log": STUDY_CHANGE_LOG,
     "field_completeness": FIELD_COMPLETENESS,
