@@ -4,8 +4,9 @@ Each element is a node that is article text or not. What is seen of it (tag,
 attribute names, its text and links) gives a node potential, and one coupling
 between parent and child, which favours equal labels, is the edge potential. Sum-
 product messages passed up and then down the tree give each node's exact
-marginal, so a plain paragraph is judged by what it stands in. The node
-potentials are learnt from labelled pages. Inline elements belong to the block around them.
+marginal, so a plain paragraph is judged by what it stands in. Node potentials and
+coupling are learnt from labelled pages. Names that these do not hold say nothing, like
+no name. Inline elements belong to the block around them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIZE = 1 << 12
-# Strength of the tie between parent and child, in half log-odds.
+# Strength of the tie between parent and child before training, in half log-odds.
 COUPLING = 1.0
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as part of a page's text.
@@ -134,21 +135,28 @@ def node_features(nodes: list[Node]) -> list[tuple[int, ...]]:
     return [_features(node, below[i], linked[i]) for i, node in enumerate(nodes)]
 
 
-def _message(odds: np.ndarray) -> np.ndarray:
+def _message(odds: np.ndarray, coupling: float) -> np.ndarray:
     """Log-odds that neighbours with log-odds ``odds`` pass on over an edge."""
-    return np.logaddexp(COUPLING + odds, -COUPLING) - np.logaddexp(odds - COUPLING, COUPLING)
+    return np.logaddexp(coupling + odds, -coupling) - np.logaddexp(odds - coupling, coupling)
 
 
-def marginals(odds: np.ndarray, parents: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """Exact log-odds of every node being article text, from their own: messages go up the tree, then down."""
-    odds, sent = odds.copy(), np.zeros(len(odds))
-    levels = [np.flatnonzero(depths == depth) for depth in range(1, depths.max(initial=0) + 1)]
+def beliefs(odds: np.ndarray, parents: np.ndarray, depths: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
+    """Exact log-odds of every node being article text, and of being what its parent is; messages go up the tree, then down."""
+    odds, sent, same = odds.copy(), np.zeros(len(odds)), np.zeros(len(odds))
+    order = np.argsort(depths, kind="stable")
+    levels = np.split(order, np.searchsorted(depths[order], np.arange(1, depths.max(initial=0) + 1)))[1:]
     for level in reversed(levels):
-        sent[level] = _message(odds[level])
+        sent[level] = _message(odds[level], coupling)
         np.add.at(odds, parents[level], sent[level])
     for level in levels:
-        odds[level] += _message(odds[parents[level]] - sent[level])
-    return odds
+        above, below = odds[parents[level]] - sent[level], odds[level]
+        same[level] = 2 * coupling + np.logaddexp(0, above + below) - np.logaddexp(above, below)
+        odds[level] = below + _message(above, coupling)
+    return odds, same
+
+
+def marginals(odds: np.ndarray, parents: np.ndarray, depths: np.ndarray, coupling: float = COUPLING) -> np.ndarray:
+    return beliefs(odds, parents, depths, coupling)[0]
 
 
 def _shape(nodes: list[Node]) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +171,10 @@ def _potentials(features: list[tuple[int, ...]], weights: np.ndarray) -> np.ndar
 
 
 def train_page_model(pages: Iterable[str], steps: int = 400, rate: float = 1.0, penalty: float = 1e-4) -> np.ndarray:
-    """Weights of the node features: maximum likelihood of the labels, whose slope is marginal minus label."""
+    """Weights of the node features and, last, the coupling: maximum likelihood of the labels.
+
+    The slope of each is what the model expects minus what the labels show.
+    """
     features, labels, shapes, size = [], [], [], 0
     for page in pages:
         nodes = PageTree(page).nodes
@@ -175,25 +186,31 @@ def train_page_model(pages: Iterable[str], steps: int = 400, rate: float = 1.0,
     parents, depths = (np.concatenate(s) for s in zip(*shapes))
     owner = np.repeat(np.arange(size), [len(f) for f in features])
     columns = np.concatenate([np.array(f, np.int64) for f in features])
-    weights, seen = np.zeros(SIZE), np.full(SIZE, 1e-8)
+    labels, child = np.array(labels), depths > 0
+    alike = labels[child] == labels[parents[child]]
+    weights, seen = np.append(np.zeros(SIZE), COUPLING), np.full(SIZE + 1, 1e-8)
     for _ in range(steps):
-        odds = marginals(np.bincount(owner, weights[columns], minlength=size), parents, depths)
-        error = (1 / (1 + np.exp(-odds)) - np.array(labels)) / size
-        slope = np.bincount(columns, error[owner], minlength=SIZE) + penalty * weights / size
+        odds, same = beliefs(np.bincount(owner, weights[columns], minlength=size), parents, depths, weights[-1])
+        error = (1 / (1 + np.exp(-odds)) - labels) / size
+        slope = np.bincount(columns, error[owner], minlength=SIZE + 1) + penalty * weights / size
+        slope[-1] = 2 * np.sum(1 / (1 + np.exp(-same[child])) - alike) / size
         seen += slope**2
         weights -= rate * slope / np.sqrt(seen)
     return weights
 
 
 def main_text(html: str | None, weights: np.ndarray) -> str:
-    """The article's blocks in page order, joined by one space; empty for a null or textless page."""
+    """The article's blocks in page order, joined by one space; empty for a null or textless page.
+
+    A block without a telling tag, name or surrounding counts as article, a bare list of links included.
+    """
     if not html:
         return ""
     tree = PageTree(html)
     shown = [True] * len(tree.nodes)
     for i, node in enumerate(tree.nodes):
         shown[i] = node.tag not in HIDDEN and (i == 0 or shown[node.parent])
-    article = marginals(_potentials(node_features(tree.nodes), weights), *_shape(tree.nodes))
+    article = marginals(_potentials(node_features(tree.nodes), weights), *_shape(tree.nodes), weights[-1])
     kept = "".join(text if shown[at] and article[at] >= 0 else " " for at, text in tree.runs)
     return " ".join(kept.split())
 
