@@ -129,6 +129,17 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
-    found = contaminated(docs, items, threshold).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(bounded(found), docs["doc_id"] == found["_held"], "left_anti")
+    """The documents that hold no test item, with all their columns.
+
+    Documents without an id are told apart by a 64-bit hash of their text.
+    """
+
+    def clean(rows: DataFrame, key: Column) -> DataFrame:
+        found = contaminated(rows.select(key.alias("doc_id"), "text"), items, threshold)
+        found = found.select(F.col("doc_id").alias("_held")).distinct()
+        return rows.join(bounded(found), key == F.col("_held"), "left_anti")
+
+    nameless = docs.where("doc_id is null")
+    if nameless.isEmpty():
+        return clean(docs, F.col("doc_id"))
+    return clean(docs.where("doc_id is not null"), F.col("doc_id")).unionByName(clean(nameless, F.xxhash64("text")))

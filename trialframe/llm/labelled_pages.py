@@ -44,7 +44,7 @@ def _around(rng: random.Random) -> tuple[str, str, str]:
         return tag, rng.choice(["", f'class="{_made_up(rng)}"']), kind
     if draw < 0.37:
         # Only its links give this one away.
-        return rng.choice([("ul", ""), ("div", f'class="{_made_up(rng)}"')]) + ("links",)
+        return "div", f'class="{_made_up(rng)}"', "links"
     kind = rng.choice(["links", "line", "line", "text", "text", "form"])
     name = rng.choice(AROUND_NAMES[kind].split())
     name = rng.choice([name, name, f"{name}-{_made_up(rng)}", f"{_made_up(rng)}_{name}"])

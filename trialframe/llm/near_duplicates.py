@@ -163,6 +163,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, block: int = BLO
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
-    """The documents that stay: one of each group, with all their columns."""
+    """The documents that stay: one of each group, with all their columns.
+
+    Of rows with equal doc_id and text (no id being equal to no id) one stays.
+    """
     gone = near_duplicate_groups(docs, threshold).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(bounded(gone), docs["doc_id"] == gone["_gone"], "left_anti")
+    kept = docs.join(bounded(gone), docs["doc_id"] == gone["_gone"], "left_anti")
+    repeated = docs.groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").select("_again")
+    if repeated.isEmpty():
+        return kept
+    again = F.col("doc_id").eqNullSafe(F.col("_again"))
+    once = kept.join(repeated, again, "left_anti")
+    return once.unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
