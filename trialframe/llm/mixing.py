@@ -103,6 +103,7 @@ def fit_rates(known: DataFrame, shares: np.ndarray | None = None) -> DataFrame:
     ``shares`` are the domains' target weights; without them the present shares
     are flattened. The total is the least at which no domain has to shrink, so
     rates are about 1 or more and good documents are repeated, not thrown away.
+    Targets that no rates can meet raise an error that names the gap.
     """
     width = F.size("member")
     domains = known.select(width.alias("n")).limit(1).collect()
@@ -114,20 +115,24 @@ def fit_rates(known: DataFrame, shares: np.ndarray | None = None) -> DataFrame:
         row = known.agg(*[F.coalesce(F.sum(F.col("tokens") * F.col("member")[d] * rate), F.lit(0.0)) for d in range(n)]).first()
         return np.array(row, float)
 
+    weight = F.col("tokens").cast("double")
+    pairs = [F.coalesce(F.sum(weight * F.col("member")[a] * F.col("member")[b]), F.lit(0.0)) for a in range(n) for b in range(n)]
     supply = totals(F.lit(1.0))
     if supply.sum() == 0:
         return known.withColumn("rate", F.lit(1.0))
     wanted = (supply / supply.sum()) ** FLATTEN if shares is None else np.where(supply > 0, shares, 0.0)
     wanted = wanted / wanted.sum()
     target = wanted * (supply[wanted > 0] / wanted[wanted > 0]).max()
+    # How far each domain's total moves with each entry of a step, as long as no rate stops at 0.
+    slope = np.linalg.pinv(np.array(known.agg(*pairs).first(), float).reshape(n, n), rcond=1e-9, hermitian=True)
     steps: list[np.ndarray] = []
-    reached = supply
-    for _ in range(STEPS):
-        gap = target - reached
-        if np.abs(gap).max() <= TOLERANCE * target.sum():
-            break
-        steps.append(gap / np.maximum(supply, 1.0))
-        reached = totals(_rate(steps))
+    gap = target - supply
+    while np.abs(gap).max() > TOLERANCE * target.sum():
+        if len(steps) == STEPS:
+            missed = np.abs(gap).max() / target.sum()
+            raise ValueError(f"no rates meet the target shares: after {STEPS} steps a domain is {missed:.2%} of all tokens off")
+        steps.append(slope @ gap)
+        gap = target - totals(_rate(steps))
     return known.withColumn("rate", _rate(steps))
 
 

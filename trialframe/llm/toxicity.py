@@ -53,12 +53,12 @@ def _association(rows: Rows, toxic: np.ndarray) -> np.ndarray:
 def grade(rows: Rows) -> np.ndarray:
     """Grades 0 to GRADES from a 0/1 label: toxic texts are ranked by the toxic vocabulary they use.
 
-    Labels that are grades already (any above 1) stay as they are.
+    Labels that are grades already (any above 1) stay as they are, whatever the highest is.
     """
     labels = rows.labels.astype(int)
     toxic = labels > 0
     if labels.max(initial=0) > 1 or not toxic.any() or toxic.all():
-        return np.clip(labels, 0, GRADES)
+        return labels
     marked = _association(rows, toxic) > SIGNIFICANT
     used = np.bincount(rows.owner(), marked[rows.columns], minlength=len(labels))
     cuts = np.quantile(used[toxic], np.arange(1, GRADES) / GRADES)
@@ -68,11 +68,12 @@ def grade(rows: Rows) -> np.ndarray:
 def fit(rows: Rows, steps: int = 300, rate: float = 0.1, penalty: float = 2e-5) -> OrdinalModel:
     """Maximum likelihood by full-batch Adam steps over the words that are tied to the label."""
     grades = grade(rows)
+    levels = max(GRADES, grades.max(initial=0))
     owner = rows.owner()
     kept = (np.abs(_association(rows, grades > 0)) > SIGNIFICANT)[rows.columns]
     used, columns = np.unique(rows.columns[kept], return_inverse=True)
     owner = owner[kept]
-    above = (grades[:, None] > np.arange(GRADES)).astype(float)
+    above = (grades[:, None] > np.arange(levels)).astype(float)
     share = (above.sum(axis=0) + 0.5) / (len(grades) + 1)
     free = np.concatenate([np.zeros(len(used)), np.log((1 - share) / share)])
     mean, square = np.zeros_like(free), np.zeros_like(free)
@@ -80,7 +81,7 @@ def fit(rows: Rows, steps: int = 300, rate: float = 0.1, penalty: float = 2e-5)
         sums = np.bincount(owner, free[columns], minlength=len(grades))
         error = 1 / (1 + np.exp(free[len(used) :] - sums[:, None])) - above
         slope = np.bincount(columns, error.sum(axis=1)[owner], minlength=len(used)) / max(len(grades), 1)
-        slope = np.concatenate([slope + penalty * free[: len(used)], -error.mean(axis=0) if len(grades) else np.zeros(GRADES)])
+        slope = np.concatenate([slope + penalty * free[: len(used)], -error.mean(axis=0) if len(grades) else np.zeros(levels)])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         free -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
     weights = np.zeros(SIZE, np.float32)
@@ -106,7 +107,7 @@ def toxicity_scores(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pd.Series) -> pd.DataFrame:
-        chances = np.array([severity(text, shared.value) for text in texts]).reshape(-1, GRADES)
+        chances = np.array([severity(text, shared.value) for text in texts]).reshape(-1, len(shared.value.thresholds))
         return pd.DataFrame({"severity": chances.sum(axis=1), "grade": (chances >= 0.5).sum(axis=1), "toxic": chances[:, 0] >= FLAGGED})
 
     scored = docs.select("doc_id", F.pandas_udf(score, "severity double, grade int, toxic boolean")(text_bytes()).alias("_found"))
