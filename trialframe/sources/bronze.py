@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.sources.tables import RAW_STUDIES_SCHEMA
@@ -100,13 +100,14 @@ def append_bronze(rows: DataFrame, path: str, counted_from: int = 0) -> str:
     record id given before.
     """
     spark, load = rows.sparkSession, uuid.uuid4().hex[:12]
-    written = Observation()
+    folder = f"{path.rstrip('/')}/data/load={load}"
     placed = rows.select(*BRONZE_COLUMNS).repartitionByRange("ingestion_run_id", "nct_id")
     placed = placed.sortWithinPartitions("ingestion_run_id", "nct_id")
-    placed = placed.observe(written, F.count(F.lit(1)).alias("rows"), F.max("record_id").alias("last"))
     writer = placed.write.partitionBy("ingestion_run_id").option("parquet.bloom.filter.enabled#nct_id", "true")
-    writer.parquet(f"{path.rstrip('/')}/data/load={load}")
-    _commit(spark, path, load, written.get["rows"], max(counted_from, written.get["last"] or 0))
+    writer.parquet(folder)
+    written = spark.read.schema(RAW_STUDIES_SCHEMA).parquet(folder)
+    count, last = written.agg(F.count(F.lit(1)), F.max("record_id")).first()
+    _commit(spark, path, load, count, max(counted_from, last or 0))
     return load
 
 
