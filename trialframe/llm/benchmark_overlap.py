@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.llm.blocks import bounded
+from trialframe.llm.blocks import likely_in, saved, without
 from trialframe.session import work_dir
 
 WIDTH = 5
@@ -84,7 +84,8 @@ def _sketched(docs: DataFrame, tests: DataFrame, threshold: int) -> DataFrame:
     # The one-element explode keeps the optimiser from computing the set anew for each use.
     sets = docs.select("doc_id", F.explode(F.array(shingles(F.col("text")))).alias("held"))
     registers = register_minima(sets.withColumn("scale", partition_of(F.size("held"))), "held", "scale")
-    return registers.join(bounded(sketches), ["scale", "least"]).select("doc_id", "item_id")
+    sketches = saved(sketches, "benchmark-sketches")
+    return likely_in(registers, sketches, "scale", "least").join(sketches, ["scale", "least"]).select("doc_id", "item_id")
 
 
 def contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -110,10 +111,11 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESHOLD)
         # A document that holds ``needed`` shingles of an item has one of any ``size - needed + 1``.
         keys = few.select("item_id", F.explode(F.slice("wanted", 1, F.size("wanted") - F.greatest(needed, F.lit(1)) + 1)).alias("run"))
         runs = known.select("doc_id", F.explode(shingles(F.col("text"), widths)).alias("run"))
-        found = found.union(runs.join(bounded(keys), "run").select("doc_id", "item_id"))
+        keys = saved(keys, "benchmark-runs")
+        found = found.union(likely_in(runs, keys, "run").join(keys, "run").select("doc_id", "item_id"))
     found.distinct().write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
-    texts = docs.select("doc_id", "text").join(bounded(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = likely_in(docs.select("doc_id", "text"), candidates, "doc_id").join(candidates, "doc_id", "left_semi")
     shared = F.size(F.array_intersect("held", "wanted"))
     checked = (
         texts.select("doc_id", shingles(F.col("text"), widths).alias("held"))
@@ -134,12 +136,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: int = THRESH
     Documents without an id are told apart by a 64-bit hash of their text.
     """
 
-    def clean(rows: DataFrame, key: Column) -> DataFrame:
-        found = contaminated(rows.select(key.alias("doc_id"), "text"), items, threshold)
-        found = found.select(F.col("doc_id").alias("_held")).distinct()
-        return rows.join(bounded(found), key == F.col("_held"), "left_anti")
+    def clean(rows: DataFrame) -> DataFrame:
+        found = contaminated(rows, items, threshold).select("doc_id").distinct()
+        return without(rows, saved(found, "benchmark-held"), "doc_id")
 
     nameless = docs.where("doc_id is null")
     if nameless.isEmpty():
-        return clean(docs, F.col("doc_id"))
-    return clean(docs.where("doc_id is not null"), F.col("doc_id")).unionByName(clean(nameless, F.xxhash64("text")))
+        return clean(docs)
+    unnamed = clean(nameless.withColumn("doc_id", F.xxhash64("text"))).withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType))
+    return clean(docs.where("doc_id is not null")).unionByName(unnamed)

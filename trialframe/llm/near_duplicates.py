@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.llm.blocks import block_pairs, bounded
+from trialframe.llm.blocks import block_pairs, likely_in, saved, without
 from trialframe.llm.words import NO_ID, document_id, given_id, mix, shingle_set, text_bytes
 from trialframe.operators.graphs import component_roots
 from trialframe.session import work_dir
@@ -144,10 +144,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = 75, block: int = BLO
     members = pools.select(F.col("node").alias("id"), "root").unionByName(
         pools.select(F.col("root").alias("id"), "root").distinct()
     )
-    block_pairs(members, block).write.parquet(f"{folder}/members")
+    members = saved(block_pairs(members, block), "near-duplicate-pools")
     texts = docs.select(document_id(), text_bytes().alias("text"))
     links = (
-        texts.join(bounded(spark.read.parquet(f"{folder}/members")), "id")
+        likely_in(texts, members, "id")
+        .join(members, "id")
         .groupBy("root", "first", "second")
         .applyInPandas(_links(threshold), "a long, b long")
     )
@@ -167,8 +168,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: int = 75) -> DataFrame:
 
     Of rows with equal doc_id and text (no id being equal to no id) one stays.
     """
-    gone = near_duplicate_groups(docs, threshold).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    kept = docs.join(bounded(gone), docs["doc_id"] == gone["_gone"], "left_anti")
+    gone = saved(near_duplicate_groups(docs, threshold).where("not kept").select("doc_id").distinct(), "near-duplicates-gone")
+    kept = without(docs, gone, "doc_id")
     repeated = docs.groupBy(F.col("doc_id").alias("_again")).count().where("count > 1").select("_again")
     if repeated.isEmpty():
         return kept

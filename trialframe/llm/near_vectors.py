@@ -114,7 +114,8 @@ def _compare(similarity: float):
                     x, y = x[here], y[here]
                     np.add.at(counts, x, copies[y])
                     np.add.at(counts, y, copies[x])
-                    for i, j in zip(x, y):
+                    apart = label[x] != label[y]
+                    for i, j in zip(x[apart], y[apart]):
                         if label[i] != label[j]:
                             label[label == label[j]] = label[i]
                             found.append((ids[i], ids[j], 0))
