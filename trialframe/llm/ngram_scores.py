@@ -19,11 +19,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.llm.words import BASE, document_id, given_id, hash_words, mix, partitions, split_words, text_bytes
+from trialframe.llm.words import BASE, document_id, given_id, hash_words, mix, split_words, text_bytes, text_pieces
 from trialframe.session import work_dir
 
-# Bytes of text for each block of the filter and for each group of documents that is scored together.
-TEXT_BYTES = 16 << 20
 PROBES = 4
 # An n-gram that was never seen is taken for one seen once in about 0.2 % of cases.
 BITS_PER_LEVEL = 16
@@ -54,12 +52,6 @@ def ngrams(hashes: np.ndarray, order: int) -> np.ndarray:
     return hashes if order == 1 else mix(hashes[:-1] * BASE + hashes[1:])
 
 
-def _pieces(docs: DataFrame) -> int:
-    """How many blocks or groups the texts are cut into, so that each has a bounded share."""
-    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    return max(partitions(docs.sparkSession), -(-size // TEXT_BYTES))
-
-
 def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
     """The block of a key, from its upper half; sorted keys have sorted blocks."""
     return (((keys >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
@@ -147,7 +139,7 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
 
 def train_filter(docs: DataFrame) -> LogFrequencyFilter:
     """Count the words and pairs of all ``docs`` and write the filter's blocks to the shared folder."""
-    spark, blocks = docs.sparkSession, _pieces(docs)
+    spark, blocks = docs.sparkSession, text_pieces(docs)
     folder = work_dir(spark, "ngrams")
     counts = docs.select(text_bytes().alias("text")).mapInPandas(_count(blocks), "block int, ngram int, names binary, counts binary")
     counts.groupBy("block").applyInPandas(_build, "block int, bits binary, tokens long, words long").write.parquet(folder)
@@ -291,7 +283,7 @@ def with_word_base(docs: DataFrame, learn: Column, model: LogFrequencyFilter) ->
     Documents ask in groups for the counts of their words and pairs, and each
     block of the model answers for its own; no list of n-grams is ever in one place.
     """
-    parts = _pieces(docs)
+    parts = text_pieces(docs)
     texts = docs.select(
         document_id(), text_bytes().alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")
     ).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))

@@ -1,7 +1,7 @@
 """Removal of passages that an earlier document, or an earlier place in the same one, already holds.
 
 Every run of ``width`` words is a window with a Rabin-Karp hash. Documents are
-dealt into groups by id. A group sends each distinct window once, with the
+dealt by id into groups of bounded text. A group sends each distinct window once, with the
 smallest document that holds it, to the task that counts that hash; the task
 answers every group whose copy is not the first. Back with the texts, the
 repeated windows are merged into maximal intervals and cut out. A passage in a
@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.llm.words import given_id, grouped, hash_words, partitions, split_words, window_hashes
+from trialframe.llm.words import given_id, grouped, hash_words, split_words, text_pieces, window_hashes
 
 WIDTH = 20
 
@@ -118,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Rows that share an id count as one document: a window is a repeat only of
     an earlier start there. A null id comes before all others.
     """
-    parts = partitions(docs.sparkSession)
+    parts = text_pieces(docs)
     texts = grouped(docs, parts)
     messages = texts.groupBy("part").applyInPandas(_send(width, parts), MESSAGE)
     answers = messages.groupBy("bucket").applyInPandas(_answer, "part int, windows binary")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MAX_CACHED_WORDS = 1 << 20
 NO_ID = -(2**63)
+# Text that one group of documents or one block of their n-grams stands for.
+TEXT_BYTES = 16 << 20
 
 
 class WordHashes(dict):
@@ -84,6 +86,12 @@ def partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def text_pieces(docs: DataFrame) -> int:
+    """How many blocks or groups the texts are cut into, so that each has a bounded share."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(partitions(docs.sparkSession), -(-size // TEXT_BYTES))
+
+
 def grouped(docs: DataFrame, parts: int) -> DataFrame:
     """id, text bytes and the hash group of each document; rows that share an id share a group."""
     return docs.select(document_id(), text_bytes().alias("text")).withColumn(
