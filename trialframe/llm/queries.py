@@ -102,16 +102,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _domains(spark: SparkSession, folder: str, docs: DataFrame) -> mixing.DomainModel:
-    """Languages as domains, learnt from the documents that the labels table covers."""
+    """Sources as domains, learnt from the documents that the labels table covers."""
     covered = table(spark, folder, "labels").select("doc_id").distinct()
-    named = table(spark, folder, "documents").select("doc_id", "lang").join(covered, "doc_id", "left_semi")
-    return mixing.train_domains(docs, named, "lang")
+    named = table(spark, folder, "documents").select("doc_id", "source").join(covered, "doc_id", "left_semi")
+    return mixing.train_domains(docs, named, "source", origin="source")
 
 
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
-    """How often every document is to be used so that the languages' tokens meet flattened shares."""
+    """How often every document is to be used so that the sources' tokens meet flattened shares."""
     docs = table(spark, folder, "documents")
-    return mixing.mixing_rates(docs, _domains(spark, folder, docs))
+    return mixing.mixing_rates(docs, _domains(spark, folder, docs), origin="source")
 
 
 def documents_with_test_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,9 +146,9 @@ def keep_untested(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return benchmark_overlap.drop_contaminated(docs, table(spark, folder, "benchmark"))
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat documents of scarce languages until the languages' tokens meet their targets."""
-    return mixing.mix(docs, _domains(spark, folder, docs))
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat documents of small sources until the sources' tokens meet their targets."""
+    return mixing.mix(docs, _domains(spark, folder, docs), origin="source")
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
