@@ -1,7 +1,7 @@
 """From raw documents to a sharded training corpus.
 
 Each stage works on all documents the one before kept: reject poor text, keep one
-of each group of near copies, drop what holds benchmark items, mix languages to
+of each group of near copies, drop what holds benchmark items, mix sources to
 their target weights, and deal the result into shards.
 """
 
@@ -16,7 +16,7 @@ STAGES = [
     ("quality", queries.keep_good),
     ("near_duplicates", queries.keep_distinct),
     ("benchmark", queries.keep_untested),
-    ("mixing", queries.mix_languages),
+    ("mixing", queries.mix_sources),
     ("sharding", queries.place_in_shards),
 ]
 
