@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from trialframe.llm import ngram_scores as NG
 from trialframe.llm import page_text as PT
 from trialframe.llm import repeated_passages as RP
 from trialframe.llm import sharding as SH
+from trialframe.llm import words as WD
 from trialframe.llm.labelled_pages import labelled_pages
 
 # Texts of made-up words, invented for these tests.
@@ -255,3 +257,11 @@ def test_marginals_are_those_of_all_labellings():
 def test_digest_of_kept_words_is_of_their_text(spark):
     kept = RP.remove_repeated_passages(_documents(spark, [(1, "ä  b\nc")])).first()
     assert hashlib.sha256(kept["text"].encode()).hexdigest() == hashlib.sha256("ä b c".encode()).hexdigest()
+
+
+def test_hashing_many_different_words_keeps_little_memory():
+    tracemalloc.start()
+    hashes = WD.hash_words([b"word%d" % n for n in range(400_000)])
+    kept = tracemalloc.get_traced_memory()[0] - hashes.nbytes
+    tracemalloc.stop()
+    assert len(set(hashes.tolist())) == 400_000 and kept < 30e6

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from trialframe.llm.words import given_id, grouped, hash_words, split_words, text_pieces, window_hashes
 
 WIDTH = 20
+# Text of one group. A task needs about 15 times as much memory while it sorts the group's windows.
+GROUP_BYTES = 8 << 20
 
 MESSAGE = "bucket int, part int, windows binary, ids binary, runs binary"
 CLEANED = "id long, text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
@@ -118,7 +120,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     Rows that share an id count as one document: a window is a repeat only of
     an earlier start there. A null id comes before all others.
     """
-    parts = text_pieces(docs)
+    parts = text_pieces(docs, GROUP_BYTES)
     texts = grouped(docs, parts)
     messages = texts.groupBy("part").applyInPandas(_send(width, parts), MESSAGE)
     answers = messages.groupBy("bucket").applyInPandas(_answer, "part int, windows binary")

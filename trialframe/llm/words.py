@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-MAX_CACHED_WORDS = 1 << 20
+# About 20 MB for each Python worker; common words are soon back after it was emptied.
+MAX_CACHED_WORDS = 1 << 17
 NO_ID = -(2**63)
 # Text that one group of documents or one block of their n-grams stands for.
 TEXT_BYTES = 16 << 20
@@ -86,10 +87,10 @@ def partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def text_pieces(docs: DataFrame) -> int:
-    """How many blocks or groups the texts are cut into, so that each has a bounded share."""
+def text_pieces(docs: DataFrame, share: int | None = None) -> int:
+    """How many blocks or groups the texts are cut into: each has ``share`` (``TEXT_BYTES``) of text at most on average."""
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    return max(partitions(docs.sparkSession), -(-size // TEXT_BYTES))
+    return max(partitions(docs.sparkSession), -(-size // (share or TEXT_BYTES)))
 
 
 def grouped(docs: DataFrame, parts: int) -> DataFrame:
