@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from trialframe.operators import landing as L
 from trialframe.plans import build, landing
 from trialframe.plans.load import load_saved_pages, run_load
 from trialframe.sources import bronze as B
+from trialframe.sources import page_files
 from trialframe.sources.page_files import read_saved_pages, save_pages
 from trialframe.sources.tables import raw_pages, raw_studies
 
@@ -30,6 +32,22 @@ def test_saved_pages_come_back_as_fetched(spark, scratch):
     assert len(again) == 3 and again["p2"] == (200, "[]")
 
 
+def test_large_pages_are_written_and_read_in_small_batches(spark, scratch):
+    body = F.concat(F.lit('{"a": "'), F.repeat(F.lit("é"), 2_000_000), F.lit('"}'))
+    columns = [F.concat(F.lit("p"), "id").alias("page_id"), F.lit("r").alias("run_id"), body.alias("body")]
+    pages = spark.range(0, 16, 1, 1).select(*columns)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    assert max(row["bytes"] for row in pages.mapInArrow(sizes, "bytes long").collect()) < 30e6
+    written = page_files.write_page_files(pages.withColumn("bytes", F.octet_length("body")), scratch).toArrow()
+    read = list(page_files._page_reader(scratch)(written.combine_chunks().to_batches()))
+    assert max(batch.nbytes for batch in read) < 30e6
+    assert [text for batch in read for text in batch["body"].to_pylist()] == ['{"a": "' + "é" * 2_000_000 + '"}'] * 16
+
+
 def test_load_from_files_equals_load_from_pages(spark, sf001):
     got = landing.load_landed_files(spark, sf001)
     direct = landing.load_outcomes(spark, sf001).where("outcome = 'inserted'")

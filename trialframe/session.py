@@ -7,11 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock for run ids and dates, and
-# "last key wins" when a JSON object repeats a key.
+# Data that a Python worker gets or gives at once; Spark's own limit counts rows, whatever their size.
+BATCH_BYTES = 16 << 20
+
+# Settings every job assumes: UTC wall clock for run ids and dates, "last key
+# wins" when a JSON object repeats a key, and batches of bounded size.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
 }
 
 

@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.session import checkpoint_root
+from trialframe.session import BATCH_BYTES, checkpoint_root, prepare
 from trialframe.sources.tables import RAW_PAGES_SCHEMA
 
 MANIFEST_COLUMNS = ["page_id", "run_id", "term", "request_url", "http_status", "fetched_at"]
+# Files that one task reads.
+TASK_BYTES = 32 << 20
 
 
 def _page_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -41,7 +43,7 @@ def _page_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
         made = set()
         for batch in batches:
             paths = []
-            for page_id, run_id, body in zip(*(batch[name].to_pylist() for name in ("page_id", "run_id", "body"))):
+            for page_id, run_id, body in zip(batch["page_id"].to_pylist(), batch["run_id"].to_pylist(), batch["body"]):
                 folder = f"run_id={quote(run_id, safe='')}"
                 if folder not in made:
                     filesystem.create_dir(f"{base}/{folder}", recursive=True)
@@ -49,7 +51,7 @@ def _page_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 path = f"{folder}/{quote(page_id, safe='')}.json"
                 scratch = f"{base}/{folder}/.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(scratch) as out:
-                    out.write((body or "").encode("utf-8"))
+                    out.write(body.as_buffer() or b"")
                 filesystem.move(scratch, f"{base}/{path}")
                 paths.append(path)
             kept = [name for name in batch.schema.names if name != "body"]
@@ -64,8 +66,10 @@ def write_page_files(pages: DataFrame, root: str) -> DataFrame:
     Rows must be distinct. Returns the other columns of ``pages`` and the
     file's path under ``root``.
     """
+    prepare(pages.sparkSession)  # bounds the text that a task holds at once
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema if f.name != "body")
-    return pages.mapInArrow(_page_writer(root.rstrip("/")), f"{kept}, path string")
+    bodies = pages.withColumn("body", F.col("body").cast("binary"))
+    return bodies.mapInArrow(_page_writer(root.rstrip("/")), f"{kept}, path string")
 
 
 def land_pages(pages: DataFrame, root: str) -> DataFrame:
@@ -102,16 +106,21 @@ def _page_reader(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
         filesystem, base = pafs.FileSystem.from_uri(root)
         for batch in batches:
-            bodies = []
-            for path, length in zip(batch["path"].to_pylist(), batch["bytes"].to_pylist()):
+            kept = batch.select([name for name in batch.schema.names if name not in ("path", "bytes")])
+            bodies, held = [], 0
+            for read_rows, (path, length) in enumerate(zip(batch["path"].to_pylist(), batch["bytes"].to_pylist()), 1):
                 # A missing file raises here and so fails the job.
                 with filesystem.open_input_stream(f"{base}/{path}") as source:
                     body = source.read()
                 if len(body) != length:
                     raise ValueError(f"{path} has {len(body)} bytes where the manifest lists {length}")
-                bodies.append(body.decode("utf-8"))
-            kept = [name for name in batch.schema.names if name not in ("path", "bytes")]
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), pa.array(bodies, pa.string())], [*kept, "body"])
+                bodies.append(body)
+                held += length
+                if held >= BATCH_BYTES or read_rows == batch.num_rows:
+                    rows = kept.slice(read_rows - len(bodies), len(bodies))
+                    texts = pa.array(bodies, pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays([*rows.columns, texts], [*rows.schema.names, "body"])
+                    bodies, held = [], 0
 
     return read
 
@@ -125,7 +134,9 @@ def read_saved_pages(spark: SparkSession, root: str, run_ids: list[str] | None =
     if run_ids is not None:
         manifest = manifest.where(F.col("run_id").isin(run_ids))
     newest = manifest.groupBy("page_id").agg(F.max_by(F.struct(*manifest.columns), "saved_at").alias("row")).select("row.*")
-    files = newest.select(*MANIFEST_COLUMNS, "bytes", "path").repartition("page_id")
+    # Dealt by the size of the files, not by that of the few bytes that list them.
+    tasks = -(-(newest.agg(F.sum("bytes")).first()[0] or 1) // TASK_BYTES)
+    files = newest.select(*MANIFEST_COLUMNS, "bytes", "path").repartition(tasks, "page_id")
     return files.mapInArrow(_page_reader(f"{root.rstrip('/')}/pages"), RAW_PAGES_SCHEMA)
 
 
