@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from tests.conftest import page, pages_df, study
+from trialframe.functions.dates import date_precision, parse_date
 from trialframe.operators import landing as L
 from trialframe.operators import profiling as N
 from trialframe.operators import projections as R
@@ -207,3 +208,18 @@ def test_text_after_the_json_value_is_rejected(spark):
     rejected = {r["page_id"]: r["reason"] for r in P.page_quarantine(pages).collect()}
     assert rejected == {name: "invalid_json" for name in bodies if name != "ok"}
     assert [r["page_id"] for r in P.unnest_studies(pages).collect()] == ["ok"]
+
+
+def test_each_body_is_parsed_once(spark):
+    """Parsing is most of the work on a page, so no filter may repeat it."""
+    keys = L.study_keys(pages_df(spark, [page("p1", {"studies": [study("NCT1")]})]).repartition(2))
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_dates_of_all_shapes(spark):
+    texts = [" 2020-02-29\t", "2019-02-29", "2020-13", "2020-07", "1999", "0000", "0000-01-01", "2020-1-1", "2020-01-01T00", "+2020", "", None]
+    rows = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, text string")
+    got = rows.select("n", parse_date(F.col("text")).cast("string"), date_precision(F.col("text"))).orderBy("n").collect()
+    dates = [("2020-02-29", "day"), (None, None), (None, None), ("2020-07-01", "month"), ("1999-01-01", "year")]
+    assert [tuple(row)[1:] for row in got] == dates + [(None, None)] * 7

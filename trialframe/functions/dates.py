@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from trialframe.functions.text import trim_space
 
-# Accepted shapes, most precise first: (shape, Spark datetime pattern, precision).
-DATE_SHAPES = [
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd", "day"),
-    (r"^\d{4}-\d{2}$", "yyyy-MM", "month"),
-    (r"^\d{4}$", "yyyy", "year"),
-]
+# yyyy, yyyy-MM or yyyy-MM-dd; there is no year 0.
+_DATE_SHAPE = r"^(?!0000)\d{4}(-\d{2}){0,2}$"
 
 
 def parse_date(text: Column) -> Column:
@@ -22,16 +18,11 @@ def parse_date(text: Column) -> Column:
     date such as 2020-02-30 or month 13 gives NULL, as does any other shape.
     """
     trimmed = trim_space(text)
-    result = F.when(F.lit(False), F.lit(None).cast("date"))
-    for shape, pattern, _ in DATE_SHAPES:
-        result = result.when(trimmed.rlike(shape), F.try_to_date(trimmed, pattern))
-    return result
+    return F.when(trimmed.rlike(_DATE_SHAPE), trimmed.try_cast("date"))
 
 
 def date_precision(text: Column) -> Column:
     """'day', 'month' or 'year' for a date that parses; NULL otherwise."""
-    trimmed = trim_space(text)
-    result = F.when(F.lit(False), F.lit(None).cast("string"))
-    for shape, _, precision in DATE_SHAPES:
-        result = result.when(trimmed.rlike(shape), F.lit(precision))
-    return F.when(parse_date(text).isNotNull(), result)
+    size = F.char_length(trim_space(text))
+    precision = F.when(size == 10, "day").when(size == 7, "month").otherwise("year")
+    return F.when(parse_date(text).isNotNull(), precision)

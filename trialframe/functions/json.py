@@ -20,14 +20,20 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(text)
 
 
-def ends_after_value(text: Column | str) -> Column:
-    """Whether nothing follows the JSON value at the start of the text; :func:`parse` does not look there.
-
-    The text is read as the first element of an array that must go on with a mark right after it.
-    """
+def parse_with_end(text: Column | str) -> Column:
+    """The text read as the first element of an array that must go on with a mark right after it."""
     column = F.col(text) if isinstance(text, str) else text
-    wrapped = F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{_END_OF_TEXT}"]')))
-    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_TEXT, F.lit(False))
+    return F.try_parse_json(F.concat(F.lit("["), column, F.lit(f',"{_END_OF_TEXT}"]')))
+
+
+def whole_value(marked: Column) -> Column:
+    """The value of a text read by :func:`parse_with_end`, or NULL when anything follows it."""
+    return F.when(F.try_variant_get(marked, "$[1]", "string") == _END_OF_TEXT, at(marked, "$[0]"))
+
+
+def ends_after_value(text: Column | str) -> Column:
+    """Whether nothing follows the JSON value at the start of the text; :func:`parse` does not look there."""
+    return F.coalesce(F.try_variant_get(parse_with_end(text), "$[1]", "string") == _END_OF_TEXT, F.lit(False))
 
 
 def at(value: Column | str, path: str) -> Column:

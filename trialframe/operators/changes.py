@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trialframe.functions import json as J
 from trialframe.operators import landing as L
 from trialframe.operators import snapshots as H
+from trialframe.session import work_dir
 from trialframe.sources import pages as P
 
 
@@ -45,6 +46,19 @@ def landed_digests(pages: DataFrame) -> DataFrame:
     return P.once_per_study(rows)
 
 
+def landed_versions(pages: DataFrame) -> DataFrame:
+    """Every landed study's keys (as :func:`landing.study_keys`) and payload digest, written once and read back.
+
+    The merge looks at the landed studies from several sides; each of them
+    reads these narrow rows instead of parsing the pages again.
+    """
+    studies = P.landed_studies(pages)
+    rows = L.keys_of(studies, J.content_hash(F.col("study")).alias("digest"))
+    path = work_dir(pages.sparkSession, "landed")
+    P.once_per_study(rows).write.parquet(path)
+    return pages.sparkSession.read.parquet(path)
+
+
 def changed_studies(pages: DataFrame, raw: DataFrame, run_id: str) -> DataFrame:
     """Each id of run ``run_id``'s first copies: 'new', 'updated' or 'unchanged'."""
     run_rows = landed_digests(pages.where(F.col("run_id") == run_id))
@@ -65,13 +79,11 @@ def upsert_current_studies(pages: DataFrame, raw: DataFrame) -> DataFrame:
     winner is a new row whose payload differs from the stored current one,
     'kept' otherwise (ids absent from the pages included).
     """
-    keys = L.study_keys(pages)
-    outcomes = L.load_outcomes(keys, raw, L.landing_runs(pages))
+    landed = landed_versions(pages)
+    outcomes = L.load_outcomes(landed.drop("digest"), raw, L.landing_runs(pages))
     inserted = outcomes.where(F.col("outcome") == "inserted").select("run_id", "nct_id", "page_id", "position")
     with_ids = L.assign_record_id(inserted, L.largest_record_id(raw))
-    details = keys.select("page_id", "position", "source_updated_at").join(
-        landed_digests(pages).select("page_id", "position", "digest"), ["page_id", "position"]
-    )
+    details = landed.select("page_id", "position", "source_updated_at", "digest")
     new_rows = with_ids.join(details, ["page_id", "position"]).select(
         "nct_id",
         "record_id",

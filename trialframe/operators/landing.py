@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import json as J
@@ -28,18 +28,22 @@ def format_run_id(instant: dt.datetime) -> str:
     return instant.strftime(RUN_ID_PY_FORMAT)
 
 
-def study_keys(pages: DataFrame) -> DataFrame:
-    """One row per study on usable pages: run_id, page_id, position, nct_id, source_updated_at, kept."""
-    studies = P.landed_studies(pages)
-    nct_id = P.study_id(F.col("study"))
-    keys = studies.select(
+def keys_of(studies: DataFrame, *more: Column) -> DataFrame:
+    """run_id, page_id, position, nct_id, source_updated_at, ``more`` and kept of each row of ``landed_studies``."""
+    study = F.col("study")
+    return studies.select(
         "run_id",
         "page_id",
         "position",
-        nct_id.alias("nct_id"),
-        J.string_at(F.col("study"), P.UPDATE_DATE_PATH).alias("source_updated_at"),
+        P.study_id(study).alias("nct_id"),
+        J.string_at(study, P.UPDATE_DATE_PATH).alias("source_updated_at"),
+        *more,
     ).withColumn("kept", P.has_usable_id(F.col("nct_id")))
-    return P.once_per_study(keys)
+
+
+def study_keys(pages: DataFrame) -> DataFrame:
+    """One row per study on usable pages: run_id, page_id, position, nct_id, source_updated_at, kept."""
+    return P.once_per_study(keys_of(P.landed_studies(pages)))
 
 
 def require_id(keys: DataFrame) -> DataFrame:
@@ -157,17 +161,7 @@ def load_audit(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def staged_studies(pages: DataFrame) -> DataFrame:
     """Every study of usable pages once: keys, kept flag, update date text and payload JSON text."""
-    studies = P.landed_studies(pages)
-    study = F.col("study")
-    rows = studies.select(
-        "run_id",
-        "page_id",
-        "position",
-        P.study_id(study).alias("nct_id"),
-        J.string_at(study, P.UPDATE_DATE_PATH).alias("source_updated_at"),
-        J.to_text(study).alias("source_payload"),
-    ).withColumn("kept", P.has_usable_id(F.col("nct_id")))
-    return P.once_per_study(rows)
+    return P.once_per_study(keys_of(P.landed_studies(pages), J.to_text(F.col("study")).alias("source_payload")))
 
 
 def inserted_rows(staged: DataFrame, outcomes: DataFrame, counted_from: int, loaded_at: dt.datetime) -> DataFrame:

@@ -23,14 +23,15 @@ REJECT_REASONS = ["http_error", "invalid_json", "not_object", "bad_studies"]
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body), ``studies_array`` and ``reason`` (NULL for a usable page)."""
-    parsed = pages.withColumn("doc", J.parse(F.col("body")))
+    """Add ``doc`` (the body as one JSON value), ``studies_array`` and ``reason`` (NULL for a usable page)."""
+    marked = pages.withColumn("marked", J.parse_with_end("body"))
+    parsed = marked.withColumn("doc", J.whole_value(F.col("marked"))).drop("marked")
     doc = F.col("doc")
     studies_value = J.at(doc, "$.studies")
     studies_array = J.array_at(doc, "$.studies")
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(doc.isNull() | ~J.ends_after_value("body"), F.lit("invalid_json"))
+        .when(doc.isNull(), F.lit("invalid_json"))
         .when(~J.is_object(doc), F.lit("not_object"))
         .when(
             studies_value.isNotNull() & ~F.is_variant_null(studies_value) & studies_array.isNull(),
@@ -44,7 +45,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
     """One row per distinct page: run, term, status, parse checks, study count and reason."""
     checked = inspect_pages(pages)
     doc = F.col("doc")
-    parsed = doc.isNotNull() & J.ends_after_value("body")
+    parsed = doc.isNotNull()
     is_obj = parsed & J.is_object(doc)
     summary = checked.select(
         "page_id",
@@ -84,13 +85,17 @@ def landed_studies(pages: DataFrame) -> DataFrame:
     Columns: run_id, page_id, term, fetched_at, position (1-based), study
     (VARIANT). Copies of a page give copies of its rows; project, then call
     :func:`once_per_study`.
+
+    Rejected pages give no elements instead of being filtered out: a filter
+    would be moved below the parsing and parse each body again for every test.
     """
-    return valid_pages(pages).select(
+    usable = F.when(F.col("reason").isNull(), F.col("studies_array"))
+    return inspect_pages(pages).select(
         "run_id",
         "page_id",
         "term",
         "fetched_at",
-        F.posexplode("studies_array").alias("pos", "study"),
+        F.posexplode(usable).alias("pos", "study"),
     ).select(
         "run_id", "page_id", "term", "fetched_at", (F.col("pos") + 1).cast("int").alias("position"), "study"
     )
