@@ -120,3 +120,14 @@ def test_refresh_gives_the_tables_of_a_full_build(spark, data_root, scratch):
     again = build.refresh_layers(spark, pages, f"{scratch}/a", stored).collect()
     assert all(row["added"] == row["removed"] == 0 for row in again)
     assert {row["table_name"]: row["rows"] for row in again} == {row["table_name"]: row["rows"] for row in report}
+
+
+def test_refresh_derives_cleaned_rows_only_for_changed_studies(spark, scratch, monkeypatch):
+    stored = raw_df(spark, [snapshot(n, f"NCT{n}", study(f"NCT{n}"), "20260101T000000Z") for n in (1, 2)])
+    build.build_tables(spark, scratch, stored)
+    derived, clean = [], build.cleaned_tables
+    monkeypatch.setattr(build, "cleaned_tables", lambda docs: derived.append(docs) or clean(docs))
+    report = build.refresh_layers(spark, pages_df(spark, [page("p1", {"studies": [study("NCT2"), study("NCT3")]})]), scratch, stored)
+    figures = {row["table_name"]: tuple(row)[1:] for row in report.collect()}
+    assert figures["silver_studies"] == figures["current_studies"] == (3, 2, 1)
+    assert [sorted(row["nct_id"] for row in docs.collect()) for docs in derived] == [["NCT2", "NCT3"]]

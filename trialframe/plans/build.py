@@ -178,11 +178,12 @@ def refresh_layers(
     ids = changed.select("nct_id")
 
     docs = build.write(DOCUMENTS, stored.join(ids, "nct_id", "left_anti").unionByName(changed))
-    before, after, report = cleaned_tables(stored.join(ids, "nct_id", "left_semi")), cleaned_tables(changed), []
-    for name in after:
-        kept = read_layer(spark, build.root, name, last["build_id"]).join(ids, "nct_id", "left_anti")
-        build.write(name, kept.unionByName(after[name]))
-        report.append((*build.rows[-1], *_changes(before[name], after[name])))
+    report = []
+    for name, table in cleaned_tables(changed).items():
+        # Written first: the new table and the comparison both read these rows.
+        before, after = read_layer(spark, build.root, name, last["build_id"]), build.write(f"_changed_{name}", table)
+        build.write(name, before.join(ids, "nct_id", "left_anti").unionByName(after))
+        report.append((*build.rows[-1], *_changes(before.join(ids, "nct_id", "left_semi"), after)))
     for name, table in analytic_tables(docs).items():
         build.write(name, table)
     build.publish(loads)
